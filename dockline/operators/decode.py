@@ -293,6 +293,13 @@ def decode_messages(
     for i, route in enumerate(routes):
         arr = _rows(route, output, parsed)
         rows = F.when(route_index == i, arr) if rows is None else rows.when(route_index == i, arr)
+    if lenient:
+        # Permissive decoding: only a missing station array (NULL or unreadable value
+        # included) skips a message; stations without an id still give rows.
+        present = F.lit(False)
+        for i, route in enumerate(routes):
+            present = present | ((route_index == i) & route.dialect.station_array(parsed).isNotNull())
+        reason = F.when(~present, F.lit("no_stations"))
     if on_error == "fail" and not lenient:
         rows = F.when(reason.isNull(), rows).otherwise(
             F.raise_error(F.concat(F.lit("bad feed message: "), reason))
