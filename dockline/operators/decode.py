@@ -130,6 +130,13 @@ def _parse(value: Column, routes: list[Route]) -> Column:
     return F.from_json(value, envelope_schema(gbfs, citybikes))
 
 
+def _feed_time(parsed: Column, routes: list[Route]) -> Column:
+    """The GBFS feed-level time; CityBikes stations carry their own times instead."""
+    if any(r.dialect.name == "gbfs" for r in routes):
+        return parsed.getField("payload").getField("last_updated")
+    return F.lit(None).cast("long")
+
+
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     expr = None
     for reason, failed in checks:
@@ -137,13 +144,15 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def classify(value: Column, routes: list[Route]) -> tuple[Column, Column, Column]:
-    """Parse ``value`` and return ``(reason, stations, route_index)`` columns.
+def classify(
+    value: Column, routes: list[Route], parsed: Column | None = None
+) -> tuple[Column, Column, Column]:
+    """Return ``(reason, parsed, route_index)`` columns for the messages in ``value``.
 
-    ``reason`` is NULL for a good message. ``stations`` is the station array of the
-    message's dialect; ``route_index`` says which route it took.
+    ``reason`` is NULL for a good message; ``route_index`` says which route it took.
+    ``parsed`` may be an already parsed envelope column (see ``parse_envelopes``).
     """
-    parsed = _parse(value, routes)
+    parsed = _parse(value, routes) if parsed is None else parsed
     producer = parsed.getField("metadata").getField("producer_id")
     readable = parsed.getField("metadata").isNotNull() & parsed.getField("payload").isNotNull()
 
@@ -173,11 +182,13 @@ def classify(value: Column, routes: list[Route]) -> tuple[Column, Column, Column
     return reason, parsed, route_index
 
 
-def _rows(route: Route, output: str, parsed: Column) -> Column:
-    """The route's station array turned into an array of output structs."""
+def _rows(route: Route, output: str, parsed: Column, feed_time: Column) -> Column:
+    """The route's station array turned into an array of output structs.
+
+    ``feed_time`` must be a plain column: it is read inside the per-station lambda.
+    """
     dialect = route.dialect
     stations = dialect.station_array(parsed)
-    feed_time = parsed.getField("payload").getField("last_updated")
     if dialect.name == "gbfs":
         if output in (STATUS, STATUS_EBIKES):
 
@@ -288,11 +299,12 @@ def decode_messages(
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
     keep = keep or []
-    reason, parsed, route_index = classify(F.col(value_col), routes)
-    rows = None
-    for i, route in enumerate(routes):
-        arr = _rows(route, output, parsed)
-        rows = F.when(route_index == i, arr) if rows is None else rows.when(route_index == i, arr)
+    # Parse once into its own column. The optimizer does not merge a projection that
+    # would repeat an expensive expression, so every later reference reads this column
+    # instead of parsing the message again.
+    staged = messages.select(*keep, F.col(value_col).alias("_value"), _parse(F.col(value_col), routes).alias("_p"))
+    parsed = F.col("_p")
+    reason, _, route_index = classify(F.col("_value"), routes, parsed)
     if lenient:
         # Permissive decoding: only a missing station array (NULL or unreadable value
         # included) skips a message; stations without an id still give rows.
@@ -300,16 +312,27 @@ def decode_messages(
         for i, route in enumerate(routes):
             present = present | ((route_index == i) & route.dialect.station_array(parsed).isNotNull())
         reason = F.when(~present, F.lit("no_stations"))
+    staged = staged.select(
+        *keep,
+        "_p",
+        reason.alias("_reason"),
+        route_index.alias("_route"),
+        _feed_time(parsed, routes).alias("_feed_time"),
+    )
+    rows = None
+    for i, route in enumerate(routes):
+        arr = _rows(route, output, F.col("_p"), F.col("_feed_time"))
+        rows = F.when(F.col("_route") == i, arr) if rows is None else rows.when(F.col("_route") == i, arr)
+    # The verdict goes inside the exploded expression rather than into a filter: a filter
+    # would be pushed below the parse and parse every message a second time.
+    good = F.col("_reason").isNull()
     if on_error == "fail" and not lenient:
-        rows = F.when(reason.isNull(), rows).otherwise(
-            F.raise_error(F.concat(F.lit("bad feed message: "), reason))
+        rows = F.when(good, rows).otherwise(
+            F.raise_error(F.concat(F.lit("bad feed message: "), F.col("_reason")))
         )
-        staged = messages.select(*keep, rows.alias("_rows"))
     else:
-        staged = messages.select(*keep, reason.alias("_reason"), rows.alias("_rows")).where(
-            F.col("_reason").isNull()
-        )
-    exploded = staged.select(*keep, F.explode("_rows").alias("_r"))
+        rows = F.when(good, rows)
+    exploded = staged.select(*keep, F.explode(rows).alias("_r"))
     return exploded.select(*keep, *[F.col("_r")[c].alias(c) for c in _OUTPUT_COLUMNS[output]])
 
 
@@ -340,8 +363,8 @@ def decode_flat_records(records: DataFrame, value_col: str = "value", keep: list
     is NULL while the others survive; a NULL or unreadable value gives nine NULLs.
     """
     keep = keep or []
-    parsed = F.from_json(F.col(value_col), STATION_RECORD)
-    return records.select(*keep, *[parsed[c].alias(c) for c in RECORD_COLUMNS])
+    staged = records.select(*keep, F.from_json(F.col(value_col), STATION_RECORD).alias("_r"))
+    return staged.select(*keep, *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS])
 
 
 def encode_flat_records(records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dockline.schemas import (
     GBFS_INFORMATION_TOPIC,
     GBFS_STATUS_TOPIC,
 )
-from dockline.sources.tables import read_table
+from dockline.sources.tables import read_table, spread_small_scan
 
 
 def messages(spark: SparkSession, folder: str, topics: list[str] | tuple[str, ...] | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def messages(spark: SparkSession, folder: str, topics: list[str] | tuple[str, ..
     df = read_table(spark, folder, "feed_messages")
     if topics is not None:
         df = df.where(F.col("topic").isin(*topics))
-    return df
+    return spread_small_scan(df)
 
 
 def gbfs_status_rows(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
@@ -68,7 +68,7 @@ def citybikes_record_rows(
 
 
 def flat_record_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return d.decode_flat_records(read_table(spark, folder, "station_records"))
+    return d.decode_flat_records(read_table(spark, folder, "station_records", spread=True))
 
 
 def latest_epoch_seconds(df: DataFrame, ts_col: str) -> int:

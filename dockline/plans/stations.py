@@ -40,50 +40,41 @@ def info_versions(info: DataFrame) -> DataFrame:
         "station_id", "last_updated", *ATTRIBUTES
     )
     order = ["last_updated"] + ATTRIBUTES
-    scanned = previous_in_order(rows, ["station_id"], "last_updated", order, ATTRIBUTES, seq_col="_seq")
+    scanned = previous_in_order(
+        rows, ["station_id"], "last_updated", order, ATTRIBUTES + ["last_updated"], seq_col="_seq"
+    )
     same = F.lit(True)
     for c in ATTRIBUTES:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-    boundaries = scanned.withColumn("_start", (F.col("_seq") == 1) | ~same).drop(
-        "_seq", *[f"prev_{c}" for c in ATTRIBUTES]
-    )
-    # The next row's start flag closes a run: the last row of a run is followed by a start.
-    ends = previous_in_order(
-        boundaries, ["station_id"], "last_updated", order, ["_start"], descending=True, prefix="next_"
-    )
-    marked = ends.withColumn("_end", F.coalesce(F.col("next__start"), F.lit(True)))
-    # Runs do not overlap, so in the row order starts and ends alternate: the k-th start
-    # of a station opens the run that the k-th end closes.
-    starts = previous_in_order(
-        marked.where("_start").select("station_id", "last_updated", *ATTRIBUTES),
-        ["station_id"], "last_updated", order, [], seq_col="_k",
-    )
-    run_ends = previous_in_order(
-        marked.where("_end").select("station_id", "last_updated"),
-        ["station_id"], "last_updated", ["last_updated"], [], seq_col="_k",
-    ).select("station_id", "_k", F.col("last_updated").alias("last_seen"))
-    versions = starts.join(run_ends, ["station_id", "_k"]).select(
-        "station_id", F.col("last_updated").alias("valid_from"), *ATTRIBUTES, "last_seen"
+    # A version starts where the attributes change; the row before a start closes the
+    # previous version, so each start carries the previous version's last time.
+    starts = scanned.where((F.col("_seq") == 1) | ~same).select(
+        "station_id",
+        F.col("last_updated").alias("valid_from"),
+        *ATTRIBUTES,
+        F.col("prev_last_updated").alias("_closes_previous"),
     )
     nexts = previous_in_order(
-        versions, ["station_id"], "valid_from", ["valid_from"] + ATTRIBUTES, ["valid_from"],
-        descending=True, prefix="next_",
+        starts, ["station_id"], "valid_from", ["valid_from"] + ATTRIBUTES,
+        ["valid_from", "_closes_previous"], descending=True, prefix="next_",
     )
-    return nexts.select(
+    newest = rows.groupBy("station_id").agg(F.max("last_updated").alias("_newest"))
+    return nexts.join(newest, "station_id").select(
         "station_id",
         "valid_from",
         F.col("next_valid_from").alias("valid_to"),
         *ATTRIBUTES,
         F.col("next_valid_from").isNull().alias("is_current"),
-        "last_seen",
+        F.coalesce(F.col("next__closes_previous"), F.col("_newest")).alias("last_seen"),
     )
 
 
 def merge_info_history(history: DataFrame, new_info: DataFrame) -> DataFrame:
     """Merge new information rows into a history table made by ``info_versions``.
 
-    Each stored version stands for its first and last row; together with the new rows
-    they rebuild exactly the versions the full raw history would give.
+    ``history`` is the stored table (read back from where the last merge wrote it). Each
+    stored version stands for its first and last row; together with the new rows they
+    rebuild exactly the versions the full raw history would give.
     """
     firsts = history.select("station_id", F.col("valid_from").alias("last_updated"), *ATTRIBUTES)
     lasts = history.select("station_id", F.col("last_seen").alias("last_updated"), *ATTRIBUTES)
