@@ -132,6 +132,9 @@ def test_json_round_trip_is_identity(spark, data_dir):
 def test_decoders_stay_in_the_jvm(spark, data_dir, capsys):
     from dockline.plans import feeds
 
-    feeds.route_status(spark, f"{data_dir}/sf0.001").explain()
+    df = feeds.route_status(spark, f"{data_dir}/sf0.001")
+    capsys.readouterr()
+    df.explain()
     plan = capsys.readouterr().out
-    assert "EvalPython" not in plan and "WholeStageCodegen" in plan or "*(" in plan
+    assert "Generate explode" in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan

@@ -91,5 +91,7 @@ def test_newest_enriched_breaks_ties_on_information_time(spark):
 def test_interval_join_plan_has_no_nested_loop(spark, capsys):
     ldf = spark.range(100).select(F.col("id").cast("string").alias("k"), F.col("id").alias("t"))
     rdf = spark.range(100).select(F.col("id").cast("string").alias("k"), F.col("id").alias("rt"))
-    interval_join(ldf, rdf, "k", "t", "rt").explain()
+    joined = interval_join(ldf, rdf, "k", "t", "rt")
+    capsys.readouterr()
+    joined.explain()
     assert "NestedLoop" not in capsys.readouterr().out

@@ -70,6 +70,8 @@ def test_previous_in_order_equals_a_full_window(spark):
 
 def test_newest_per_key_plans_partial_aggregation(spark, capsys):
     df = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("t"), F.lit("x").alias("v"))
-    newest_per_key(df, ["k"], ["t"]).explain()
+    newest = newest_per_key(df, ["k"], ["t"])
+    capsys.readouterr()
+    newest.explain()
     plan = capsys.readouterr().out
     assert plan.count("Aggregate") >= 2 and "Exchange hashpartitioning(k" in plan
