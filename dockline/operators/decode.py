@@ -336,9 +336,14 @@ def decode_messages(
     return exploded.select(*keep, *[F.col("_r")[c].alias(c) for c in _OUTPUT_COLUMNS[output]])
 
 
-def quarantine_reason(value: Column, routes: list[Route]) -> Column:
+def parse_envelopes(value: Column, routes: list[Route]) -> Column:
+    """The envelope parse the decoders of ``routes`` read, as one struct column."""
+    return _parse(value, routes)
+
+
+def quarantine_reason(value: Column, routes: list[Route], parsed: Column | None = None) -> Column:
     """The first reason a message is bad under ``routes``, NULL for a good message."""
-    reason, _, _ = classify(value, routes)
+    reason, _, _ = classify(value, routes, parsed)
     return reason
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY = 86400
+TEN_MINUTES = 600
 
 
 def _order_cols(cols: list[str], descending: bool) -> list[Column]:
@@ -37,8 +38,11 @@ def previous_in_order(
     same key in ``order`` (ascending, NULL first; or descending, NULL last). The first row
     of a key gets NULL. ``seq_col`` adds the 1-based position of the row in that order.
 
-    ``order`` must start with ``time_col`` and should be total; ``time_col`` must not be
-    NULL. Keys compare NULL-safe.
+    ``order`` must start with ``time_col`` and should be total; neither ``time_col`` nor
+    the keys may be NULL (filter such rows first).
+
+    ``bucket_seconds`` bounds the rows one window task sorts: a key's rows in one bucket.
+    Choose it so that a bucket of the busiest key fits a task comfortably.
     """
     if order[0] != time_col:
         raise ValueError("order must start with the time column")
@@ -62,12 +66,9 @@ def previous_in_order(
         ).alias("_offset"),
         F.lag("_last").over(across).alias("_prev_last"),
     )
-    summary = summary.select(*[F.col(k).alias(f"_sk_{k}") for k in keys], F.col(b).alias("_sb"), "_offset", "_prev_last")
-    cond = F.col(b) == F.col("_sb")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_sk_{k}"))
-    joined = staged.join(summary, cond, "inner")
-    out = joined
+    # An equi-join on (keys, bucket): the windowed rows are already hash-partitioned on
+    # exactly these columns, so only the small summary side is shuffled.
+    out = staged.join(summary, [*keys, b], "inner")
     for c in carry:
         out = out.withColumn(
             f"{prefix}{c}",
@@ -75,6 +76,6 @@ def previous_in_order(
         )
     if seq_col:
         out = out.withColumn(seq_col, (F.col("_offset") + F.col("_rn")).cast("long"))
-    drop = [b, "_rn", "_sb", "_offset", "_prev_last"] + [f"_sk_{k}" for k in keys]
+    drop = [b, "_rn", "_offset", "_prev_last"]
     drop += [f"_lp_{c}" for c in carry]
     return out.drop(*drop)

@@ -121,9 +121,11 @@ def probe_metrics(
 def mart_latest_file(spark: SparkSession, folder: str) -> DataFrame:
     """The newest mart file a reader should use, with its number of data lines."""
     files = _files(spark, folder)
-    newest = files.agg(
-        F.max(F.struct("written_at", "file_id", "batch_id", "path", "csv_text")).alias("f")
-    ).select("f.*")
+    # Find the newest file by its small key first, then fetch only that file's text.
+    key = files.agg(F.max(F.struct("written_at", "file_id")).alias("k")).select(
+        F.col("k.file_id").alias("file_id")
+    )
+    newest = files.join(F.broadcast(key), "file_id")
     return newest.select(
         "file_id",
         "batch_id",

@@ -31,14 +31,19 @@ NETWORK_ENVELOPE = (
 LATE_AFTER_SECONDS = 60
 
 
+def _parsed(msgs: DataFrame, schema: str) -> DataFrame:
+    """``msgs`` with the envelope parsed once into the column ``_p``."""
+    return msgs.withColumn("_p", F.from_json(F.col("value"), schema))
+
+
 def _readable(parsed) -> F.Column:
     return parsed["metadata"].isNotNull() & parsed["payload"].isNotNull()
 
 
 def envelope_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's envelope metadata, and whether its key matches its message id."""
-    msgs = common.messages(spark, folder)
-    parsed = F.from_json(F.col("value"), ENVELOPE_METADATA)
+    msgs = _parsed(common.messages(spark, folder), ENVELOPE_METADATA)
+    parsed = F.col("_p")
     ok = F.coalesce(_readable(parsed), F.lit(False))
     meta = parsed["metadata"]
 
@@ -67,7 +72,8 @@ def feed_health_per_topic(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("topic")
         .agg(F.collect_set("producer_id").alias("_producers"))
     )
-    parsed = F.from_json(F.col("value"), ENVELOPE_SHAPE)
+    msgs = _parsed(msgs, ENVELOPE_SHAPE)
+    parsed = F.col("_p")
     stations = F.coalesce(
         parsed["payload"]["data"]["stations"], parsed["payload"]["network"]["stations"]
     )
@@ -132,18 +138,28 @@ QUARANTINE_ROUTES = {
 
 
 def quarantine(messages: DataFrame, routes_by_topic: dict = QUARANTINE_ROUTES) -> DataFrame:
-    """Messages the drop-mode decoders reject, with the first reason that applies."""
-    parts = []
-    for topic, routes in routes_by_topic.items():
-        part = messages.where(F.col("topic") == topic).select(
-            "topic",
-            "kafka_partition",
-            "kafka_offset",
-            d.quarantine_reason(F.col("value"), routes).alias("reason"),
-            "value",
-        )
-        parts.append(part.where(F.col("reason").isNotNull()))
-    return reduce(DataFrame.unionByName, parts)
+    """Messages the drop-mode decoders reject, with the first reason that applies.
+
+    One pass: each message is parsed once, with the schema of its own topic's decoder.
+    """
+    topics = list(routes_by_topic)
+    staged = messages.where(F.col("topic").isin(*topics)).select(
+        "topic",
+        "kafka_partition",
+        "kafka_offset",
+        "value",
+        *[
+            F.when(F.col("topic") == t, d.parse_envelopes(F.col("value"), routes)).alias(f"_p{i}")
+            for i, (t, routes) in enumerate(routes_by_topic.items())
+        ],
+    )
+    reason = None
+    for i, (t, routes) in enumerate(routes_by_topic.items()):
+        r = d.quarantine_reason(F.col("value"), routes, F.col(f"_p{i}"))
+        reason = F.when(F.col("topic") == t, r) if reason is None else reason.when(F.col("topic") == t, r)
+    return staged.select("topic", "kafka_partition", "kafka_offset", reason.alias("reason"), "value").where(
+        F.col("reason").isNotNull()
+    )
 
 
 def decode_errors_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,8 +173,8 @@ def _lower_percentile(col: str, q: float) -> F.Column:
 
 def feed_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: delay from envelope stamping to bus arrival (p50, p99, max) and late count."""
-    msgs = common.messages(spark, folder)
-    parsed = F.from_json(F.col("value"), "metadata STRUCT<ingestion_time: DOUBLE>, payload STRUCT<>")
+    msgs = _parsed(common.messages(spark, folder), "metadata STRUCT<ingestion_time: DOUBLE>, payload STRUCT<>")
+    parsed = F.col("_p")
     stamped = msgs.select(
         "topic",
         F.when(_readable(parsed), parsed["metadata"]["ingestion_time"]).alias("_ingested_ms"),
@@ -207,8 +223,8 @@ def flat_record_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def citybikes_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Every CityBikes network on the bus, described from its newest readable message."""
-    msgs = common.messages(spark, folder)
-    parsed = F.from_json(F.col("value"), NETWORK_ENVELOPE)
+    msgs = _parsed(common.messages(spark, folder), NETWORK_ENVELOPE)
+    parsed = F.col("_p")
     net = parsed["payload"]["network"]
     rows = msgs.select(
         F.when(_readable(parsed), net).alias("net"),

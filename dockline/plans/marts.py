@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators.latest import TEN_MINUTES, newest_per_key, newest_per_window
+from dockline.operators.ordered import TEN_MINUTES as BUCKET_SECONDS
 from dockline.operators.ordered import previous_in_order
 from dockline.operators.probes import (
     FRESHNESS,
@@ -120,7 +121,11 @@ def station_state_changes(spark: SparkSession, folder: str) -> DataFrame:
         .dropDuplicates()
     )
     order = ["last_updated"] + [c for c in RECORD_COLUMNS if c not in ("station_id", "last_updated")]
-    scanned = previous_in_order(rows, ["station_id"], "last_updated", order, STATE_COLUMNS, seq_col="seq")
+    # Flat records are re-sent continually and one hub may carry a large share of them,
+    # so the timeline is cut into ten-minute buckets.
+    scanned = previous_in_order(
+        rows, ["station_id"], "last_updated", order, STATE_COLUMNS, bucket_seconds=BUCKET_SECONDS, seq_col="seq"
+    )
     same = F.lit(True)
     for c in STATE_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
