@@ -25,13 +25,16 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or write intermediate tables use this folder. When the session
-    names none, as in a local test, a fresh local folder is created and registered.
+    Jobs that cut lineage or write intermediate tables use this folder. When a local
+    session names none, as in a test, a fresh local folder is created and registered; a
+    cluster session must name a shared folder, since executors cannot see the driver's disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         folder = tempfile.mkdtemp(prefix="dockline-")
         spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
