@@ -101,30 +101,30 @@ def feed_health_per_topic(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("_readable") & (F.col("_elements") == 0)).alias("_empty"),
         F.when(F.col("_readable") & (F.col("_elements") > 0), F.col("_elements")).otherwise(0).alias("_n"),
     )
-    copies = (
-        per_row.where(F.col("message_key").isNotNull())
-        .groupBy("topic", "message_key", "_digest")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy("topic")
-        .agg(F.sum(F.col("_c") - 1).alias("copies"))
+    # One scan and one shuffle: rows are first folded per (topic, key, digest), the group
+    # of a message and its copies, carrying the per-row counts; the second fold per topic
+    # sums them and counts every row beyond the first of a keyed group as a copy.
+    per_message = per_row.groupBy("topic", "message_key", "_digest").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("_null").alias("_null"),
+        F.count_if("_unreadable").alias("_unreadable"),
+        F.count_if("_wrong").alias("_wrong"),
+        F.count_if("_empty").alias("_empty"),
+        F.sum("_n").alias("_n"),
     )
-    counts = per_row.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if("_null").alias("null_values"),
-        F.count_if("_unreadable").alias("unreadable"),
-        F.count_if("_wrong").alias("wrong_producer"),
-        F.count_if("_empty").alias("empty_stations"),
+    counts = per_message.groupBy("topic").agg(
+        F.sum("_rows").alias("messages"),
+        F.sum("_null").alias("null_values"),
+        F.sum("_unreadable").alias("unreadable"),
+        F.sum(F.when(F.col("message_key").isNotNull(), F.col("_rows") - 1).otherwise(0)).alias("copies"),
+        F.sum("_wrong").alias("wrong_producer"),
+        F.sum("_empty").alias("empty_stations"),
         F.sum("_n").alias("station_elements"),
     )
-    return counts.join(copies, "topic", "left").select(
+    return counts.select(
         "topic",
-        F.col("messages").cast("long"),
-        F.col("null_values").cast("long"),
-        F.col("unreadable").cast("long"),
-        F.coalesce(F.col("copies"), F.lit(0)).cast("long").alias("copies"),
-        F.col("wrong_producer").cast("long"),
-        F.col("empty_stations").cast("long"),
-        F.col("station_elements").cast("long"),
+        *[F.col(c).cast("long") for c in ("messages", "null_values", "unreadable", "copies",
+                                          "wrong_producer", "empty_stations", "station_elements")],
     )
 
 

@@ -16,15 +16,19 @@ HISTORY_COLUMNS = ["station_id", "valid_from", "valid_to", "name", "latitude", "
 def station_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Each GBFS station's newest name and position, first sighting and version count."""
     info = common.gbfs_information_rows(spark, folder).where(F.col("station_id").isNotNull())
-    newest = newest_per_key(
-        info, ["station_id"], ["last_updated"], ["station_id"] + ATTRIBUTES + ["last_updated"]
-    )
-    extra = info.groupBy("station_id").agg(
+    # One aggregate over one decode: the newest row, the first sighting and the number
+    # of distinct (name, position) versions.
+    per_station = info.groupBy("station_id").agg(
+        F.max(F.struct("last_updated", *ATTRIBUTES)).alias("_newest"),
         F.min("last_updated").alias("first_seen"),
         F.count_distinct(F.struct(*ATTRIBUTES)).alias("versions"),
     )
-    return newest.join(extra, "station_id").select(
-        "station_id", *ATTRIBUTES, "last_updated", "first_seen", F.col("versions").cast("long")
+    return per_station.select(
+        "station_id",
+        *[F.col(f"_newest.{c}").alias(c) for c in ATTRIBUTES],
+        F.col("_newest.last_updated").alias("last_updated"),
+        "first_seen",
+        F.col("versions").cast("long"),
     )
 
 
