@@ -17,6 +17,7 @@ from dockline.operators.probes import (
 from dockline.plans import common
 from dockline.plans.feeds import tagged_feeds, union_feeds
 from dockline.schemas import KEYED_RECORD_COLUMNS, RECORD_COLUMNS
+from dockline.sinks.files import write_mart_csv
 from dockline.sources.tables import read_table
 
 STATE_COLUMNS = ["bikes_available", "docks_available", "is_renting", "is_returning"]
@@ -52,6 +53,17 @@ def station_mart_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return newest_per_station(union_feeds(spark, folder))
 
 
+def publish_snapshot_mart(spark: SparkSession, folder: str, root: str, batch_id: int = 0) -> str:
+    """Write the default mart as one headed CSV file, canonical column order, as the new
+    current version under ``root``; return its folder."""
+    return write_mart_csv(station_mart_snapshot(spark, folder).select(*RECORD_COLUMNS), root, batch_id)
+
+
+def publish_windowed_mart(spark: SparkSession, folder: str, root: str, batch_id: int = 0) -> str:
+    """Write the windowed mart as one headed CSV file as the new current version under ``root``."""
+    return write_mart_csv(station_mart_windowed(spark, folder), root, batch_id)
+
+
 def snapshot_now(spark: SparkSession, folder: str) -> int:
     """The audit clock for snapshot probes: the newest arrival on the feeds read."""
     sr = read_table(spark, folder, "station_records").select("kafka_ts")

@@ -1,18 +1,28 @@
 """File sinks for the station pipelines.
 
 The archive appends Parquet partitioned by date and reports the rows it wrote from the
-write itself (an observed metric, not a second scan). The mart sink replaces a headed CSV
-folder, or writes one folder per micro-batch with a commit table so readers never see a
-half-written mart.
+write itself (an observed metric, not a second scan). Results that replace earlier ones
+(marts, snapshots) are written as new versions and committed in a commit table; readers
+take the newest committed version, so nobody sees a half-written result and nothing is
+deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_SCHEMA = "raw_payload STRING, date STRING"
 BATCH_LOG_SCHEMA = "batch_id BIGINT, path STRING, rows BIGINT, committed_at TIMESTAMP"
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 
 def write_archive(raw: DataFrame, path: str, name: str = "archive") -> int:
@@ -30,44 +40,76 @@ def read_archive(spark: SparkSession, path: str, day: str | None = None) -> Data
     return df if day is None else df.where(F.col("date") == F.lit(day))
 
 
-def overwrite_csv(df: DataFrame, path: str, files: int = 1) -> None:
-    """Replace ``path`` with ``df`` as headed CSV in ``files`` files (one by default).
+def _token() -> str:
+    return uuid.uuid4().hex[:12]
 
-    The repartition only narrows the final write; the work before it stays parallel.
-    """
-    df.repartition(files).write.mode("overwrite").option("header", True).option(
-        "escape", '"'
-    ).csv(path)
 
+def write_version(
+    df: DataFrame,
+    root: str,
+    batch_id: int,
+    fmt: str = "parquet",
+    files: int | None = None,
+    name: str = "version",
+) -> str:
+    """Write ``df`` as a new version under ``root`` and commit it; return its folder.
 
-def write_batch_folder(df: DataFrame, root: str, batch_id: int, files: int = 1) -> str:
-    """Write one micro-batch's mart into its own folder and record it in the commit table.
-
-    Readers take the newest committed folder (``read_latest_batch``), so they never see a
-    mart that is being replaced.
+    A version is written to a fresh folder and then recorded in the commit table
+    ``<root>/_commits``. Nothing is deleted or overwritten, so a reader (``latest_version``)
+    always finds a complete result, and a write cut short by a lost executor or a restart
+    leaves only an uncommitted folder behind.
     """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/batches/batch_id={batch_id}"
-    observed = Observation(f"mart-batch-{batch_id}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).repartition(files).write.mode(
-        "overwrite"
-    ).option("header", True).option("escape", '"').csv(path)
+    root = root.rstrip("/")
+    path = f"{root}/versions/batch_id={batch_id}/run={_token()}"
+    observed = Observation(f"{name}-{batch_id}-{_token()}")
+    out = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+    if files:
+        out = out.repartition(files)
+    writer = out.write.mode("errorifexists")
+    if fmt == "csv":
+        # Names keep their leading and trailing blanks; Spark's CSV writer trims by default.
+        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+    elif fmt == "text":
+        writer.text(path)
+    else:
+        writer.parquet(path)
     rows = int(observed.get["rows"])
     log = spark.createDataFrame([(batch_id, path, rows)], "batch_id BIGINT, path STRING, rows BIGINT")
-    log.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(
-        f"{root.rstrip('/')}/_commits"
-    )
+    log.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/_commits")
     return path
 
 
-def latest_batch_path(spark: SparkSession, root: str) -> str | None:
-    """The folder of the newest committed micro-batch, or None before the first commit."""
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """``(batch_id, folder)`` of the newest committed version under ``root``, or None."""
     try:
         log = spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
     except Exception:
         return None
-    row = log.agg(F.max(F.struct("batch_id", "path")).alias("b")).first()
-    return None if row is None or row["b"] is None else row["b"]["path"]
+    row = log.agg(F.max(F.struct("batch_id", "committed_at", "path")).alias("b")).first()
+    if row is None or row["b"] is None:
+        return None
+    return int(row["b"]["batch_id"]), row["b"]["path"]
+
+
+def write_mart_csv(df: DataFrame, root: str, batch_id: int = 0, files: int = 1) -> str:
+    """Publish ``df`` as the current mart: one headed CSV file (by default) in a new version.
+
+    The newest committed version replaces the previous one for readers; the repartition
+    only narrows the final write, so the work before it stays parallel.
+    """
+    return write_version(df, root, batch_id, fmt="csv", files=files, name="mart")
+
+
+def write_batch_folder(df: DataFrame, root: str, batch_id: int, files: int = 1) -> str:
+    """Write one micro-batch's mart into its own committed folder (see ``write_version``)."""
+    return write_version(df, root, batch_id, fmt="csv", files=files, name="mart-batch")
+
+
+def latest_batch_path(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest committed micro-batch, or None before the first commit."""
+    last = latest_version(spark, root)
+    return None if last is None else last[1]
 
 
 def json_messages(df: DataFrame, key_col: str | None = None) -> DataFrame:

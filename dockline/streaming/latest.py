@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline.operators.decode import decode_flat_records
 from dockline.operators.latest import TEN_MINUTES, newest_per_key
 from dockline.schemas import KEYED_RECORD_COLUMNS, RECORD_COLUMNS
+from dockline.sinks.files import latest_version, write_version
 from dockline.streaming.common import with_trigger
 
-COMMIT_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP"
 
 
 def newest_per_station_stream(records: DataFrame) -> DataFrame:
@@ -33,17 +33,15 @@ def start_latest_per_station(
     """Maintain the newest flat record per station in complete mode.
 
     With ``sink="memory"`` the result is the in-memory table ``query_name``; with
-    ``sink="parquet"`` each trigger replaces the snapshot under ``path``.
+    ``sink="parquet"`` each trigger publishes the whole result as a new committed version
+    under ``path`` (read it with ``read_snapshot``).
     """
     newest = newest_per_station_stream(decode_flat_records(record_messages))
     writer = newest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if sink == "memory":
         writer = writer.format("memory").queryName(query_name or "latest_per_station")
     else:
-        def replace(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(path)
-
-        writer = writer.foreachBatch(replace)
+        writer = writer.foreachBatch(lambda batch, batch_id: write_version(batch, path, batch_id))
     return with_trigger(writer, trigger).start()
 
 
@@ -101,35 +99,19 @@ def merge_snapshot(snapshot: DataFrame | None, batch: DataFrame) -> DataFrame:
     return newest_per_key(both, ["station_id"], ["last_updated"], KEYED_RECORD_COLUMNS)
 
 
-def latest_snapshot_path(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """``(batch_id, path)`` of the newest committed snapshot under ``root``, if any."""
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
-    except Exception:
-        return None
-    row = log.agg(F.max(F.struct("batch_id", "path")).alias("c")).first()
-    if row is None or row["c"] is None:
-        return None
-    return int(row["c"]["batch_id"]), row["c"]["path"]
-
-
 def upsert_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Merge one micro-batch of flat records into the snapshot table under ``root``.
 
-    Each merge writes a new snapshot version and then commits it; a batch at or below
-    the last committed id (a replay after a restart) is skipped.
+    Each merge writes a new committed snapshot version; a batch at or below the last
+    committed id (a replay after a restart) is skipped.
     """
     spark = batch.sparkSession
-    last = latest_snapshot_path(spark, root)
+    last = latest_version(spark, root)
     if last is not None and batch_id <= last[0]:
         return
     previous = None if last is None else spark.read.parquet(last[1])
     merged = merge_snapshot(previous, decode_flat_records(batch))
-    path = f"{root.rstrip('/')}/versions/batch_id={batch_id}"
-    merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(batch_id, path)], "batch_id BIGINT, path STRING").withColumn(
-        "committed_at", F.current_timestamp()
-    ).write.mode("append").parquet(f"{root.rstrip('/')}/_commits")
+    write_version(merged, root, batch_id, name="snapshot")
 
 
 def start_snapshot_upsert(
@@ -144,7 +126,7 @@ def start_snapshot_upsert(
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed station snapshot under ``root``."""
-    last = latest_snapshot_path(spark, root)
+    last = latest_version(spark, root)
     return None if last is None else spark.read.parquet(last[1])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline.operators import decode as d
 from dockline.operators.latest import newest_per_key
 from dockline.schemas import CITYBIKES_TOPICS, RECORD_COLUMNS
-from dockline.sinks.files import overwrite_csv, write_batch_folder
+from dockline.sinks.files import latest_version, write_batch_folder, write_mart_csv, write_version
 from dockline.streaming.common import with_trigger
 from dockline.streaming.latest import windowed_newest_stream
 
@@ -55,12 +55,16 @@ def windowed_mart_stream(feeds: list[DataFrame], watermark: str = "10 minutes")
 def start_mart_overwrite(
     feeds: list[DataFrame], path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Update-mode mart: each micro-batch's changed windows replace one headed CSV file."""
+    """Update-mode mart: each micro-batch's changed windows become the current CSV mart.
+
+    Each batch is published as a new committed version under ``path``; readers take the
+    newest one (``sinks.files.latest_batch_path``).
+    """
     mart = windowed_mart_stream(feeds)
     writer = (
         mart.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: overwrite_csv(batch, path))
+        .foreachBatch(lambda batch, batch_id: write_mart_csv(batch, path, batch_id))
     )
     return with_trigger(writer, trigger).start()
 
@@ -93,6 +97,12 @@ def _last_progress(spark: SparkSession, root: str):
     return None if row is None or row["p"] is None else row["p"]
 
 
+def _fresh(path: str) -> str:
+    import uuid
+
+    return f"{path}/run={uuid.uuid4().hex[:12]}"
+
+
 def late_rows_batch(
     records: DataFrame, batch_id: int, root: str, delay_seconds: int = 600, width_seconds: int = 600
 ) -> None:
@@ -125,7 +135,8 @@ def late_rows_batch(
         ).parquet(f"{root}/late")
         on_time = timed.where(~F.col("_late")).select("window_start", *RECORD_COLUMNS)
         batch_max = timed.agg(F.max("last_updated")).first()[0]
-        new_max = max(x for x in (prev_max, batch_max) if x is not None) if (prev_max or batch_max) else None
+        known = [x for x in (prev_max, batch_max) if x is not None]
+        new_max = max(known) if known else None
         state = on_time
         if last is not None and last["state_path"]:
             state = spark.read.parquet(last["state_path"]).unionByName(on_time)
@@ -136,8 +147,8 @@ def late_rows_batch(
         newest.where("_closed").drop("_closed").withColumn("batch_id", F.lit(batch_id)).write.mode(
             "append"
         ).parquet(f"{root}/closed")
-        state_path = f"{root}/state/batch_id={batch_id}"
-        newest.where(~F.col("_closed")).drop("_closed").write.mode("overwrite").parquet(state_path)
+        state_path = _fresh(f"{root}/state/batch_id={batch_id}")
+        newest.where(~F.col("_closed")).drop("_closed").write.mode("errorifexists").parquet(state_path)
         newest.unpersist()
         spark.createDataFrame(
             [(batch_id, new_max, state_path)], PROGRESS_SCHEMA
@@ -164,4 +175,4 @@ def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/late")
 
 
-__all__ = ["windowed_newest_stream"]
+__all__ = ["latest_version", "windowed_newest_stream", "write_version"]

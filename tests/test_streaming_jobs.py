@@ -67,7 +67,7 @@ def test_complete_mode_survives_a_restart(spark):
     land(spark, source, [200], 10)
     run(latest.start_latest_per_station(spark.readStream.schema(RECORD_MESSAGE_SCHEMA).parquet(source), checkpoint,
                                         sink="parquet", path=out, trigger=TRIGGER))
-    rows = spark.read.parquet(out).collect()
+    rows = latest.read_snapshot(spark, out).collect()
     assert len(rows) == 1 and rows[0].last_updated == 300
 
 
@@ -83,3 +83,18 @@ def test_reapplying_a_batch_changes_nothing(spark):
     again = latest.read_snapshot(spark, root).collect()
     assert first == again and [r.station_id for r in again] == ["a"]
     assert spark.read.parquet(f"{root}/_commits").agg(F.max("batch_id")).first()[0] == 1
+
+
+def test_published_marts_are_committed_versions(spark, data_dir):
+    from dockline.plans import marts
+    from dockline.schemas import STATION_RECORD
+    from dockline.sinks.files import latest_batch_path
+
+    folder = f"{data_dir}/sf0.001"
+    root = new_output_dir(spark, "mart-publish")
+    first = marts.publish_snapshot_mart(spark, folder, root, 0)
+    second = marts.publish_snapshot_mart(spark, folder, root, 1)
+    assert first != second and latest_batch_path(spark, root) == second
+    read = spark.read.schema(STATION_RECORD).option("header", True).option("escape", '"').csv(second)
+    want = marts.station_mart_snapshot(spark, folder).select(*read.columns)
+    assert read.exceptAll(want).count() == 0 and want.exceptAll(read).count() == 0
