@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.functions.envelope import envelope_text
 from dockline.sources import feed_fetch
+from dockline.sinks.files import write_messages
 from dockline.sources.tables import read_table
 
 
-def wrap_polls(polls: DataFrame, registry: DataFrame) -> DataFrame:
+def wrap_polls(
+    polls: DataFrame,
+    registry: DataFrame,
+    message_id: Column | None = None,
+    clock_ms: Column | None = None,
+) -> DataFrame:
     """Envelopes for successful polls of enabled feeds, keyed by a fresh message id.
 
     ``size`` is the response's Content-Length, or -1 without one; ``ingestion_time`` is
     the wrap time in epoch milliseconds. Errors, timeouts, unknown and disabled feeds
-    give nothing; a poll logged twice gives two messages.
+    give nothing; a poll logged twice gives two messages. ``message_id`` and ``clock_ms``
+    replace the random id and the clock, for reproducible runs.
     """
     feeds = registry.where(F.col("enabled")).select("producer_id", "topic")
     good = polls.where(F.col("http_status") == 200).join(feeds, "producer_id", "inner")
@@ -24,8 +31,8 @@ def wrap_polls(polls: DataFrame, registry: DataFrame) -> DataFrame:
         "producer_id",
         "requested_at",
         F.coalesce(F.col("content_length"), F.lit(-1)).cast("long").alias("size"),
-        F.expr("uuid()").alias("message_key"),
-        F.unix_millis(F.current_timestamp()).alias("ingestion_time"),
+        (message_id if message_id is not None else F.expr("uuid()")).alias("message_key"),
+        (clock_ms if clock_ms is not None else F.unix_millis(F.current_timestamp())).alias("ingestion_time"),
         "body",
     )
     return keyed.select(
@@ -53,3 +60,26 @@ def fetch_feeds(spark: SparkSession, folder: str, timeout_seconds: float = 5.0)
     """
     registry = read_table(spark, folder, "feed_registry")
     return feed_fetch.fetch_feeds(registry, timeout_seconds)
+
+
+def publish_envelopes(envelopes: DataFrame, path: str | None = None, kafka: dict | None = None) -> None:
+    """Send envelopes keyed by their message id to the bus (Kafka options) or to files.
+
+    A Kafka topic per row comes from the ``topic`` column. A failed send fails only the
+    task that made it; Spark retries it, and the envelope text is the same on retry.
+    """
+    messages = envelopes.select(
+        "topic", F.col("message_key").alias("key"), F.col("value")
+    )
+    if kafka:
+        write_messages(messages, kafka=kafka)
+    else:
+        messages.write.mode("append").partitionBy("topic").parquet(path)
+
+
+def ingest_once(
+    spark: SparkSession, registry: DataFrame, path: str | None = None, kafka: dict | None = None
+) -> None:
+    """One poll of every enabled feed, wrapped and published: fetch, envelope, send."""
+    polls = feed_fetch.fetch_feeds(registry)
+    publish_envelopes(wrap_polls(polls, registry), path=path, kafka=kafka)

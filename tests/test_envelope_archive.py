@@ -63,3 +63,39 @@ def test_rows_written_add_up(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     total = sum(r.rows_written for r in archive.rows_written(spark, folder).collect())
     assert total == spark.read.parquet(f"{folder}/feed_messages.parquet").count()
+
+
+def test_wrap_polls_with_injected_id_and_clock_is_reproducible(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    polls = spark.read.parquet(f"{folder}/http_polls.parquet")
+    registry = spark.read.parquet(f"{folder}/feed_registry.parquet")
+    ids = F.sha2(F.concat_ws("|", "producer_id", F.col("requested_at").cast("string")), 256)
+    a = ingest.wrap_polls(polls, registry, message_id=ids, clock_ms=F.lit(1777874400000)).collect()
+    b = ingest.wrap_polls(polls, registry, message_id=ids, clock_ms=F.lit(1777874400000)).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert all('"ingestion_time": 1777874400000' in r.value for r in a)
+
+
+def test_publish_envelopes_keeps_key_and_topic(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    out = new_output_dir(spark, "envelopes")
+    envelopes = ingest.ingest_feed_envelopes(spark, folder)
+    ingest.publish_envelopes(envelopes, path=out)
+    back = spark.read.parquet(out)
+    assert back.count() == envelopes.count()
+    assert back.where(~F.col("value").contains(F.col("key"))).count() == 0
+
+
+def test_mart_csv_readers_round_trip(spark, data_dir):
+    from dockline.plans import marts
+    from dockline.sources.mart_csv import read_mart, read_mart_inferred
+
+    folder = f"{data_dir}/sf0.001"
+    root = new_output_dir(spark, "mart-read")
+    path = marts.publish_windowed_mart(spark, folder, root)
+    fixed = read_mart(spark, path)
+    want = marts.station_mart_windowed(spark, folder)
+    assert fixed.exceptAll(want).count() == 0 and want.exceptAll(fixed).count() == 0
+    inferred = read_mart_inferred(spark, path)
+    assert inferred.columns[7:] == ["latitude", "longitude"]
+    assert dict(inferred.dtypes)["latitude"] == "double"
