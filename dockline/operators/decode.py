@@ -368,7 +368,10 @@ def decode_flat_records(records: DataFrame, value_col: str = "value", keep: list
     is NULL while the others survive; a NULL or unreadable value gives nine NULLs.
     """
     keep = keep or []
-    staged = records.select(*keep, F.from_json(F.col(value_col), STATION_RECORD).alias("_r"))
+    # The parse feeds a one-row generator, so filters on decoded fields stay above it and
+    # never re-parse the message.
+    parsed = F.explode(F.array(F.from_json(F.col(value_col), STATION_RECORD)))
+    staged = records.select(*keep, parsed.alias("_r"))
     return staged.select(*keep, *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators import decode as d
+from dockline.operators.rows import keep_where
 from dockline.plans import common
 from dockline.schemas import CITYBIKES_TOPICS, GBFS_INFORMATION_TOPIC, GBFS_STATUS_TOPIC
 from dockline.sources.tables import read_table
@@ -157,9 +158,8 @@ def quarantine(messages: DataFrame, routes_by_topic: dict = QUARANTINE_ROUTES) -
     for i, (t, routes) in enumerate(routes_by_topic.items()):
         r = d.quarantine_reason(F.col("value"), routes, F.col(f"_p{i}"))
         reason = F.when(F.col("topic") == t, r) if reason is None else reason.when(F.col("topic") == t, r)
-    return staged.select("topic", "kafka_partition", "kafka_offset", reason.alias("reason"), "value").where(
-        F.col("reason").isNotNull()
-    )
+    classified = staged.select("topic", "kafka_partition", "kafka_offset", reason.alias("reason"), "value")
+    return keep_where(classified, F.col("reason").isNotNull())
 
 
 def decode_errors_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +179,8 @@ def feed_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
         "topic",
         F.when(_readable(parsed), parsed["metadata"]["ingestion_time"]).alias("_ingested_ms"),
         F.unix_millis("kafka_ts").alias("_arrived_ms"),
-    ).where(F.col("_ingested_ms").isNotNull() & ~F.isnan("_ingested_ms"))
+    )
+    stamped = keep_where(stamped, F.col("_ingested_ms").isNotNull() & ~F.isnan("_ingested_ms"))
     lagged = stamped.select(
         "topic", ((F.col("_arrived_ms") - F.col("_ingested_ms")) / F.lit(1000.0)).alias("lag")
     )
@@ -231,7 +232,8 @@ def citybikes_networks(spark: SparkSession, folder: str) -> DataFrame:
         parsed["metadata"]["ingestion_time"].alias("_ingested"),
         "kafka_partition",
         "kafka_offset",
-    ).where(F.col("net").isNotNull() & F.col("net.id").isNotNull())
+    )
+    rows = keep_where(rows, F.col("net").isNotNull() & F.col("net.id").isNotNull())
     described = rows.select(
         F.col("net.id").alias("network_id"),
         F.struct(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockline.operators.ordered import previous_in_order
+from dockline.operators.rows import keep_where
 from dockline.plans import common
 from dockline.sources.tables import read_table
 
@@ -27,10 +28,14 @@ def poll_gaps(messages: DataFrame, registry: DataFrame, factor: float = 2.0) ->
     consecutive stamps when it exceeds ``factor`` times the producer's poll interval.
     """
     parsed = messages.withColumn("_p", F.from_json("value", STAMPS))
-    stamps = parsed.where(F.col("_p.metadata").isNotNull() & F.col("_p.payload").isNotNull()).select(
-        "topic",
-        F.col("_p.metadata.producer_id").alias("producer_id"),
-        F.col("_p.metadata.ingestion_time").alias("stamp_ms"),
+    readable = F.col("_p.metadata").isNotNull() & F.col("_p.payload").isNotNull()
+    stamps = keep_where(
+        parsed.select(
+            "topic",
+            F.when(readable, F.col("_p.metadata.producer_id")).alias("producer_id"),
+            F.when(readable, F.col("_p.metadata.ingestion_time")).alias("stamp_ms"),
+        ),
+        F.col("stamp_ms").isNotNull(),
     )
     feeds = registry.select("producer_id", "topic", "poll_seconds")
     stamps = stamps.join(feeds, ["producer_id", "topic"]).where(F.col("stamp_ms").isNotNull()).distinct()
