@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.functions.csvtext import csv_fields, data_lines, header_line
-
-__all__ = ["data_lines"]
 from dockline.schemas import RECORD_COLUMNS
 
 DUPLICATED_IDS = "duplicated-station-ids"

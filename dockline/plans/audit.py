@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.functions.csvtext import data_lines
 from dockline.operators import probes as p
 from dockline.plans.common import latest_epoch_seconds
 from dockline.sources.tables import read_table
@@ -131,5 +132,5 @@ def mart_latest_file(spark: SparkSession, folder: str) -> DataFrame:
         "batch_id",
         "written_at",
         "path",
-        F.size(p.data_lines(F.col("csv_text"))).cast("long").alias("data_lines"),
+        F.size(data_lines(F.col("csv_text"))).cast("long").alias("data_lines"),
     )

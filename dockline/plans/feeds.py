@@ -7,14 +7,14 @@ table holds the bus's dirty history; pass ``on_error="fail"`` to stop on the fir
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockline.operators import decode as d
 from dockline.operators.union import union_feeds as _union
 from dockline.operators.union import union_tagged
 from dockline.plans import common
-from dockline.schemas import CITYBIKES_TOPICS, FLAT_RECORD_FEED, GBFS_STATUS_TOPIC, RECORD_COLUMNS
+from dockline.schemas import CITYBIKES_TOPICS, FLAT_RECORD_FEED, GBFS_STATUS_TOPIC
 from dockline.sources.tables import read_table
-from pyspark.sql import functions as F
 
 
 def gbfs_status(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
@@ -112,21 +112,3 @@ def tagged_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def union_feeds_tagged(spark: SparkSession, folder: str) -> DataFrame:
     """The city feeds stacked with a leading ``feed`` column (the topic of each row)."""
     return tagged_feeds(spark, folder)
-
-
-__all__ = [
-    "RECORD_COLUMNS",
-    "citybikes_all_networks",
-    "citybikes_information",
-    "citybikes_records",
-    "citybikes_status",
-    "flat_station_records",
-    "gbfs_information",
-    "gbfs_status",
-    "gbfs_status_ebikes",
-    "route_information",
-    "route_status",
-    "station_records_to_json",
-    "union_feeds",
-    "union_feeds_tagged",
-]

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from dockline.operators.latest import TEN_MINUTES, newest_per_key, newest_per_window
 from dockline.operators.ordered import TEN_MINUTES as BUCKET_SECONDS
 from dockline.operators.ordered import previous_in_order
-from dockline.operators.probes import (
-    FRESHNESS,
-    MAX_AGE_SECONDS,
-    audit_records,
-    lower_median,
-)
+from dockline.operators.probes import MAX_AGE_SECONDS, audit_records, lower_median
 from dockline.plans import common
 from dockline.plans.feeds import tagged_feeds, union_feeds
 from dockline.schemas import KEYED_RECORD_COLUMNS, RECORD_COLUMNS
@@ -149,19 +144,3 @@ def station_state_changes(spark: SparkSession, folder: str) -> DataFrame:
         "prev_bikes_available",
         "prev_docks_available",
     )
-
-
-__all__ = [
-    "FRESHNESS",
-    "audit_station_snapshot",
-    "empty_or_full_stations",
-    "freshness_per_feed",
-    "latest_per_station",
-    "latest_per_window",
-    "network_availability_per_window",
-    "newest_per_station",
-    "newest_per_station_window",
-    "station_mart_snapshot",
-    "station_mart_windowed",
-    "station_state_changes",
-]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.operators.latest import newest_per_key
 from dockline.operators.ordered import previous_in_order
 from dockline.plans import common
 

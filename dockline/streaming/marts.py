@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline.operators import decode as d
 from dockline.operators.latest import newest_per_key
 from dockline.schemas import CITYBIKES_TOPICS, RECORD_COLUMNS
-from dockline.sinks.files import latest_version, write_batch_folder, write_mart_csv, write_version
+from dockline.sinks.files import write_batch_folder, write_mart_csv
 from dockline.streaming.common import with_trigger
-from dockline.streaming.latest import windowed_newest_stream
 
 PROGRESS_SCHEMA = "batch_id BIGINT, max_event_seconds BIGINT, state_path STRING"
 
@@ -173,6 +172,3 @@ def start_late_rows(
 
 def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/late")
-
-
-__all__ = ["latest_version", "windowed_newest_stream", "write_version"]
