@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockline.schemas import RECORD_COLUMNS
+from dockline.schemas import RECORD_COLUMNS, STATION_RECORD
 
 
 def union_feeds(feeds: list[DataFrame], columns: list[str] = RECORD_COLUMNS) -> DataFrame:
@@ -31,3 +31,12 @@ def union_tagged(
         tag = F.col(feed_col) if name is None else F.lit(name)
         parts.append(df.select(tag.alias(feed_col), *columns))
     return reduce(DataFrame.unionByName, parts)
+
+
+def conform(df: DataFrame, schema=STATION_RECORD) -> DataFrame:
+    """``df`` bound by column name to ``schema``: columns reordered, types widened.
+
+    Missing nullable columns become NULL; a column that cannot be cast safely fails the
+    query, as does an extra column.
+    """
+    return df.to(schema)

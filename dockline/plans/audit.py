@@ -134,3 +134,40 @@ def mart_latest_file(spark: SparkSession, folder: str) -> DataFrame:
         "path",
         F.size(data_lines(F.col("csv_text"))).cast("long").alias("data_lines"),
     )
+
+
+def schema_probe_values(inferred_columns: list[tuple[str, str]]) -> dict[str, int]:
+    """Mistyped and misnamed coordinate positions from a file's own header and types.
+
+    ``inferred_columns`` is the ``(name, type)`` list of a mart read with inferred types; a
+    missing position counts as both mistyped and misnamed.
+    """
+    mistyped = misnamed = 0
+    for position, expected in ((p.LATITUDE_POSITION, "latitude"), (p.LONGITUDE_POSITION, "longitude")):
+        if len(inferred_columns) < position:
+            mistyped += 1
+            misnamed += 1
+            continue
+        name, dtype = inferred_columns[position - 1]
+        mistyped += dtype != "double"
+        misnamed += name != expected
+    return {p.MISTYPED_FIELDS: mistyped, p.MISNAMED_FIELDS: misnamed}
+
+
+def audit_mart_path(spark: SparkSession, path: str, now: int, job_flow_id: str = "local") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Audit a mart CSV folder on storage: ``(probe rows, verdict, metric rows)``.
+
+    The row probes run on the records bound by position; the schema probes read the
+    file's own header and inferred types, so swapped or mistyped columns are caught.
+    """
+    from dockline.sources.mart_csv import read_mart, read_mart_inferred
+
+    records = read_mart(spark, path)
+    schema = schema_probe_values(read_mart_inferred(spark, path).dtypes)
+    rows = p.audit_records(records, now)
+    schema_rows = spark.createDataFrame(
+        [(name, value > 0, value, p.COUNT_UNIT) for name, value in schema.items()],
+        "probe STRING, failed BOOLEAN, value BIGINT, unit STRING",
+    )
+    probes = rows.unionByName(schema_rows).withColumn("mart", F.lit(path))
+    return probes, p.verdicts(probes, ["mart"]), p.probe_metric_rows(probes, job_flow_id, ["mart"])

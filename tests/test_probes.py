@@ -115,3 +115,27 @@ def test_approximate_median_stays_in_its_rank_window(spark, data_dir):
         m = now - value
         ranks = [i + 1 for i, t in enumerate(times) if t == m]
         assert any(0.25 * n <= r <= 0.75 * n + 1 for r in ranks)
+
+
+def test_audit_of_a_mart_folder_catches_swapped_headers(spark, tmp_path):
+    from dockline.plans.audit import audit_mart_path
+
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "part-0.csv").write_text(csv(*VALID))
+    probes, verdict, metrics = audit_mart_path(spark, str(good), NOW)
+    assert verdict.first().passed is True and metrics.count() == 7
+    swapped = tmp_path / "swapped"
+    swapped.mkdir()
+    (swapped / "part-0.csv").write_text(csv(*VALID, header=HEADER.replace("latitude,longitude", "longitude,latitude")))
+    _, verdict, _ = audit_mart_path(spark, str(swapped), NOW)
+    assert verdict.first().failed_probes == [p.MISNAMED_FIELDS]
+
+
+def test_conform_reorders_and_widens(spark):
+    from dockline.operators.union import conform
+    from dockline.schemas import RECORD_COLUMNS
+
+    df = spark.createDataFrame([("1", 2, 3)], "station_id STRING, bikes_available INT, last_updated INT")
+    out = conform(df)
+    assert out.columns == RECORD_COLUMNS and dict(out.dtypes)["last_updated"] == "bigint"
