@@ -1,7 +1,7 @@
 """Record layouts shared by the decoders, the marts and the probes.
 
-Column order is part of the contract of every station table: marts are written and
-read back by position, so the canonical order below is fixed.
+Column order is fixed for every station table: marts are written and read back by
+position, so the canonical order below never changes.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ ENRICHED_PAIR_COLUMNS = STATUS_COLUMNS + ["info_last_updated", "name", "latitude
 # Record columns with station_id moved first, the layout of keyed snapshots.
 KEYED_RECORD_COLUMNS = ["station_id"] + [c for c in RECORD_COLUMNS if c != "station_id"]
 
-# Topics of the feeds the station pipelines read by default.
+# Topics of the feeds the station jobs read by default.
 GBFS_STATUS_TOPIC = "station_status"
 GBFS_INFORMATION_TOPIC = "station_information"
 CITYBIKES_TOPICS = ("station_data_sf", "station_data_marseille")

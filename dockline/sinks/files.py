@@ -1,4 +1,4 @@
-"""File sinks for the station pipelines.
+"""File sinks for the station jobs.
 
 The archive appends Parquet partitioned by date and reports the rows it wrote from the
 write itself (an observed metric, not a second scan). Results that replace earlier ones

@@ -12,6 +12,7 @@ INFO = "station_id STRING, name STRING, latitude DOUBLE, longitude DOUBLE, last_
 
 
 def status_rows(spark, times, station="72"):
+    # Made-up status rows of one station at the given times.
     return spark.createDataFrame([(1, 2, True, True, t, station) for t in times], STATUS)
 
 

@@ -1,4 +1,4 @@
-"""Data-quality probes: the reference cases, edges, schema probes and the verdict."""
+"""Data-quality probes: the standard fault cases, edges, schema probes and the verdict."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ def csv(*lines, header=HEADER):
     return "\n".join([header, *lines]) + "\n"
 
 
+# Made-up mart lines for the tests: four stations updated at the same time.
 VALID = [
     f"19,41,true,true,{T},83,Atlantic Ave & Fort Greene Pl,40.68382604,-73.97632328",
     f"5,10,true,true,{T},84,Park Pl,40.1,-73.2",

@@ -14,6 +14,7 @@ TRIGGER = {"availableNow": True}
 
 
 def land(spark, folder, times, offset0=0):
+    # Made-up flat records of one station, one per time, landed as one file.
     rows = []
     for i, t in enumerate(times):
         value = json.dumps({"bikes_available": i, "docks_available": 1, "is_renting": True, "is_returning": True,
