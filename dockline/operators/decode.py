@@ -281,6 +281,10 @@ _OUTPUT_COLUMNS = {
 }
 
 
+# Columns that ``null_as_zero`` fills, with their types.
+_ZERO_FILLED = {"bikes_available": "int", "docks_available": "int", "latitude": "double", "longitude": "double"}
+
+
 def decode_messages(
     messages: DataFrame,
     routes: list[Route],
@@ -289,12 +293,15 @@ def decode_messages(
     value_col: str = "value",
     keep: list[str] | None = None,
     lenient: bool = False,
+    null_as_zero: bool = False,
 ) -> DataFrame:
     """Decode envelope messages into one row per station element.
 
     ``routes`` maps producer ids to dialects; a message of any other producer is bad.
     ``keep`` names input columns carried onto every output row (a topic, an offset).
     ``lenient`` skips bad messages silently instead of applying ``on_error``.
+    ``null_as_zero`` turns NULL counts and coordinates into 0, for consumers that
+    cannot take NULLs; by default they stay NULL so the quality probes can see them.
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
@@ -333,7 +340,13 @@ def decode_messages(
     else:
         rows = F.when(good, rows)
     exploded = staged.select(*keep, F.explode(rows).alias("_r"))
-    return exploded.select(*keep, *[F.col("_r")[c].alias(c) for c in _OUTPUT_COLUMNS[output]])
+    columns = [F.col("_r")[c].alias(c) for c in _OUTPUT_COLUMNS[output]]
+    if null_as_zero:
+        columns = [
+            F.coalesce(F.col("_r")[c], F.lit(0).cast(_ZERO_FILLED[c])).alias(c) if c in _ZERO_FILLED else col
+            for c, col in zip(_OUTPUT_COLUMNS[output], columns)
+        ]
+    return exploded.select(*keep, *columns)
 
 
 def parse_envelopes(value: Column, routes: list[Route]) -> Column:

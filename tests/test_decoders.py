@@ -138,3 +138,13 @@ def test_decoders_stay_in_the_jvm(spark, data_dir, capsys):
     plan = capsys.readouterr().out
     assert "Generate explode" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_null_as_zero_fills_counts_and_coordinates(spark):
+    station = dict(SF_STATION, free_bikes=None, latitude=None)
+    value = envelope("x", {"network": {"stations": [station]}})
+    df = messages(spark, value)
+    kept = d.decode_messages(df, d.CITYBIKES_RECORD_ROUTES, d.RECORD).first()
+    filled = d.decode_messages(df, d.CITYBIKES_RECORD_ROUTES, d.RECORD, null_as_zero=True).first()
+    assert kept.bikes_available is None and kept.latitude is None
+    assert filled.bikes_available == 0 and filled.latitude == 0.0 and filled.docks_available == 26
