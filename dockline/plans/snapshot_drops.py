@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockline.operators.ordered import previous_in_order
 from dockline.plans import common
+from dockline.session import shared_dir
 
 HOUR = 3600
 
@@ -24,9 +25,15 @@ def snapshot_drops(status: DataFrame) -> DataFrame:
     sharing one feed time (redelivered copies add nothing). Only polls missing at least
     one station of the previous poll are returned.
     """
-    members = status.where(F.col("station_id").isNotNull() & F.col("last_updated").isNotNull()).select(
-        F.col("last_updated").alias("poll_time"), "station_id"
-    ).distinct()
+    # The poll members feed three branches; a reliable checkpoint in the shared folder
+    # cuts the lineage so the messages are decoded once.
+    shared_dir(status.sparkSession)
+    members = (
+        status.where(F.col("station_id").isNotNull() & F.col("last_updated").isNotNull())
+        .select(F.col("last_updated").alias("poll_time"), "station_id")
+        .distinct()
+        .checkpoint()
+    )
     polls = members.groupBy("poll_time").agg(F.count(F.lit(1)).alias("stations")).withColumn("_feed", F.lit(1))
     ordered = previous_in_order(
         polls, ["_feed"], "poll_time", ["poll_time"], ["poll_time", "stations"], bucket_seconds=HOUR
