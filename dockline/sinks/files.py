@@ -80,6 +80,12 @@ def write_version(
     return path
 
 
+def ensure_commit_table(spark: SparkSession, root: str, schema: str = BATCH_LOG_SCHEMA, name: str = "_commits") -> None:
+    """Create ``<root>/<name>`` empty if it does not exist yet (appending no rows is a no-op
+    otherwise), so the first lookup of a starting job reads an empty table."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{root.rstrip('/')}/{name}")
+
+
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """``(batch_id, folder)`` of the newest committed version under ``root``, or None."""
     try:

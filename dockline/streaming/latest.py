@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline.operators.decode import decode_flat_records
 from dockline.operators.latest import newest_per_key
 from dockline.schemas import KEYED_RECORD_COLUMNS, RECORD_COLUMNS
-from dockline.sinks.files import latest_version, write_version
+from dockline.sinks.files import ensure_commit_table, latest_version, write_version
 from dockline.streaming.common import with_trigger
 
 
@@ -41,6 +41,7 @@ def start_latest_per_station(
     if sink == "memory":
         writer = writer.format("memory").queryName(query_name or "latest_per_station")
     else:
+        ensure_commit_table(record_messages.sparkSession, path)
         writer = writer.foreachBatch(lambda batch, batch_id: write_version(batch, path, batch_id))
     return with_trigger(writer, trigger).start()
 
@@ -118,6 +119,7 @@ def start_snapshot_upsert(
     record_messages: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Upsert each micro-batch of flat records into the station snapshot under ``root``."""
+    ensure_commit_table(record_messages.sparkSession, root)
     writer = record_messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, bid: upsert_batch(df, bid, root)
     )

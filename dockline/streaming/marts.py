@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline.operators import decode as d
 from dockline.operators.latest import newest_per_key
 from dockline.schemas import CITYBIKES_TOPICS, RECORD_COLUMNS
-from dockline.sinks.files import write_batch_folder, write_mart_csv
+from dockline.sinks.files import ensure_commit_table, write_batch_folder, write_mart_csv
 from dockline.streaming.common import with_trigger
 
 PROGRESS_SCHEMA = "batch_id BIGINT, max_event_seconds BIGINT, state_path STRING"
@@ -164,6 +164,7 @@ def start_late_rows(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Windowed newest records per station with late rows kept in a side table."""
+    ensure_commit_table(record_messages.sparkSession, root, PROGRESS_SCHEMA, "_progress")
     writer = record_messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, bid: late_rows_batch(d.decode_flat_records(df), bid, root, delay_seconds)
     )
