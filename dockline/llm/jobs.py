@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm import licenses, linededup, mixing, sharding
+from dockline.llm import langid, licenses, linededup, mixing, secrets, sharding
 from dockline.llm.common import word_count
 from dockline.sources.tables import read_table
 
@@ -61,3 +61,22 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cleaned = linededup.delete_repeated_runs(docs)
     return cleaned.select("doc_id", "text", F.col("deleted_lines_").cast("long").alias("deleted_lines"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and spans of known forms, and of costly passwords."""
+    found = secrets.scan_secrets(read_table(spark, folder, "documents"), ["doc_id"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    base = joined(F.filter("spans", lambda s: s.kind != "credential"))
+    return found.select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2(base, 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"), "n_credential"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predict = langid.language_of(langid.language_model(docs, ~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), predict("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
