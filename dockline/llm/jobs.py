@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm import langid, licenses, linededup, mixing, secrets, sharding
+from dockline.llm import decontamination, langid, licenses, linededup, mixing, secrets, sharding
 from dockline.llm.common import word_count
 from dockline.sources.tables import read_table
 
@@ -80,3 +80,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     predict = langid.language_of(langid.language_model(docs, ~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), predict("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold half of a benchmark item or more, with the items and their covered shares."""
+    items = decontamination.find_items(F.col("text"), read_table(spark, folder, "benchmark"))
+    # An array of one is unpacked by a generator, so that the filter doesn't search the texts again.
+    found = read_table(spark, folder, "documents").select("doc_id", F.explode(F.array(items)).alias("items"))
+    return found.where(F.size("items") > 0).select("doc_id", F.array_max("items.share").alias("share"), "items")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,10 @@ EPOCHS = 4
 LETTER = re.compile(r"[^\W\d_]")
 
 
+#: Filters that reach offset k; the others have weight 0 there.
+REACH = np.repeat([[w > k for w in WIDTHS] for k in range(max(WIDTHS))], FILTERS, axis=1)
+
+
 @dataclass
 class ByteNetwork:
     """Weights of a network; ``taps[k]`` holds, per byte, what it adds at offset ``k`` of each filter."""
@@ -39,18 +43,24 @@ class ByteNetwork:
     bias: np.ndarray
     out: np.ndarray
     out_bias: np.ndarray
+    #: Arrays reused between calls; allocating them anew takes longer than filling them.
+    buffers: dict = field(default_factory=dict, repr=False)
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
-        """Filter responses at each position: (windows, positions, filters)."""
-        length = windows.shape[1] - len(self.taps) + 1
-        total = self.taps[0][windows[:, :length]]
+        """Filter responses at each position, (positions, windows, filters), until the next call."""
+        at = windows.T.astype(np.intp)
+        length = len(at) - len(self.taps) + 1
+        shape = (length, len(windows), len(self.bias))
+        if shape not in self.buffers:
+            self.buffers[shape] = np.empty((2, *shape), "f4")
+        total, part = self.buffers[shape]
+        np.take(self.taps[0], at[:length], axis=0, out=total, mode="clip")
         for k, tap in enumerate(self.taps[1:], 1):
-            # Narrow filters come first, so a later offset concerns the last ones only.
-            total[:, :, -tap.shape[1] :] += tap[windows[:, k : k + length]]
+            total += np.take(tap, at[k : k + length], axis=0, out=part, mode="clip")
         return total
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        hidden = np.maximum(self.responses(windows).max(axis=1) + self.bias, 0)
+        hidden = np.maximum(self.responses(windows).max(axis=0) + self.bias, 0)
         scores = hidden @ self.out + self.out_bias
         scores -= scores.max(axis=1, keepdims=True)
         return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
@@ -66,7 +76,7 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
     """A network fitted by Adam to ``windows`` (n, WINDOW) with ``labels`` (positions in ``languages``)."""
     rng = np.random.default_rng(seed)
     f = len(WIDTHS) * FILTERS
-    taps = [rng.normal(0, 0.3, (256, FILTERS * sum(w > k for w in WIDTHS))).astype("f4") for k in range(max(WIDTHS))]
+    taps = [(rng.normal(0, 0.3, (256, f)) * reach).astype("f4") for reach in REACH]
     net = ByteNetwork(languages, taps, np.zeros(f, "f4"), rng.normal(0, 0.1, (f, len(languages))).astype("f4"), np.zeros(len(languages), "f4"))
     weights = [*net.taps, net.bias, net.out, net.out_bias]
     means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
@@ -75,8 +85,8 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
         for at in range(0, len(order), 64):
             x, y = windows[order[at : at + 64]], labels[order[at : at + 64]]
             responses = net.responses(x)
-            where = responses.argmax(axis=1)
-            peak = np.take_along_axis(responses, where[:, None], 1)[:, 0] + net.bias
+            where = responses.argmax(axis=0)
+            peak = np.take_along_axis(responses, where[None], 0)[0] + net.bias
             hidden = np.maximum(peak, 0)
             scores = hidden @ net.out + net.out_bias
             error = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -85,10 +95,9 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
             error /= len(y)
             back = (error @ net.out.T) * (peak > 0)
             gradients = []
-            for k, tap in enumerate(net.taps):
-                part, columns = np.zeros_like(tap), np.arange(f - tap.shape[1], f)
-                bytes_there = np.take_along_axis(x, where[:, columns] + k, 1)
-                np.add.at(part, (bytes_there, columns - columns[0]), back[:, columns])
+            for k, reach in enumerate(REACH):
+                part = np.zeros((256, f), "f4")
+                np.add.at(part, (np.take_along_axis(x, where + k, 1), np.arange(f)), back * reach)
                 gradients.append(part)
             gradients += [back.sum(0), hidden.T @ error, error.sum(0)]
             step += 1
@@ -128,13 +137,13 @@ def classify(texts: list[str | None], net: ByteNetwork | None) -> list[tuple[str
     found = [("und", 0.0)] * len(texts)
     spoken = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if net else []
     data = [texts[i].encode("utf-8", "replace") for i in spoken]
-    for run in chunks(data, 32 * WINDOW):
+    for run in chunks(data, 16 * WINDOW):
         total = np.zeros((len(run), len(net.languages)))
         windows = [cut(data[i]) for i in run]
         owner = np.repeat(np.arange(len(run)), [len(w) for w in windows])
         every = np.concatenate(windows)
-        for at in range(0, len(every), 32):
-            np.add.at(total, owner[at : at + 32], net.log_probabilities(every[at : at + 32]))
+        for at in range(0, len(every), 16):
+            np.add.at(total, owner[at : at + 16], net.log_probabilities(every[at : at + 16]))
         mean = total / np.bincount(owner, minlength=len(run))[:, None]
         for i, scores in zip(run, mean):
             odds = np.exp(scores - scores.max())
