@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm import decontamination, langid, licenses, linededup, mixing, secrets, sharding
+from dockline.llm import decontamination, jaccard, langid, licenses, linededup, mixing, secrets, sharding, tokenfiles
 from dockline.llm.common import word_count
+from dockline.session import new_output_dir
 from dockline.sources.tables import read_table
 
 
@@ -88,3 +91,19 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     # An array of one is unpacked by a generator, so that the filter doesn't search the texts again.
     found = read_table(spark, folder, "documents").select("doc_id", F.explode(F.array(items)).alias("items"))
     return found.where(F.size("items") > 0).select("doc_id", F.array_max("items.share").alias("share"), "items")
+
+
+def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents to seekable files and returns what the files hold.
+
+    ``tokenizer`` defaults to the word tokenizer in the folder that TOKENIZER_DIR names.
+    """
+    path = new_output_dir(spark, "tokens")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenfiles.write_tokens(read_table(spark, folder, "documents"), path, tokenizer, end_id=1, by_word=True)
+    return tokenfiles.read_tokens(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"))
