@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm import decontamination, jaccard, langid, licenses, linededup, mixing, secrets, sharding, tokenfiles
+from dockline.llm import decontamination, embeddings, jaccard, langid, licenses, linededup, mixing, secrets, sharding, tokenfiles
 from dockline.llm.common import word_count
 from dockline.session import new_output_dir
 from dockline.sources.tables import read_table
@@ -27,14 +27,14 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 24) -> DataF
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
-    docs = read_table(spark, folder, "documents").withColumn("size_", word_count(F.col("text")))
-    docs = docs.select("doc_id", "source", "size_", mixing.text_quality(F.col("text"), F.col("size_")).alias("quality_"))
+    docs = read_table(spark, folder, "documents").withColumn("size", word_count(F.col("text")))
+    docs = docs.select("doc_id", "source", "size", mixing.text_quality(F.col("text"), F.col("size")).alias("quality"))
     return mixing.mix(docs).select(
         "doc_id",
-        F.col("size_").alias("size"),
+        "size",
         F.col("source_size_").alias("source_size"),
         F.col("target_").alias("target"),
-        (F.col("size_") * F.col("copies_")).alias("taken"),
+        (F.col("size") * F.col("copies_")).alias("taken"),
         "source",
     )
 
@@ -107,3 +107,9 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
     return jaccard.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.98 or more; one of each group is kept."""
+    links = embeddings.link_vectors(read_table(spark, folder, "embeddings"))
+    return links.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

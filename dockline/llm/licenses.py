@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockline.llm.common import let, lower_ascii
+from dockline.llm.common import free_name, let, lower_ascii
 
 #: What separates words: ASCII characters other than letters and digits.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -200,11 +200,13 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     scan = F.when(F.col(text).rlike(CUE), let(words, lambda w: F.struct(phrases(w).alias("phrases"), detections(w).alias("found"))))
     n_words = F.coalesce(F.regexp_count(text, F.lit(f"{NOT_SEPARATOR}+")), F.lit(0)).cast("long")
     # An array of one is unpacked by a generator, so the scan runs once however many fields are read.
-    return docs.select("*", F.explode(F.array(F.struct(n_words.alias("n_words"), scan.alias("scan")))).alias("scan_")).select(
+    docs, name = docs.drop("license_scan_"), free_name(docs, "scan_")
+    scanned = docs.select("*", F.explode(F.array(F.struct(n_words.alias("n_words"), scan.alias("scan")))).alias(name))
+    return scanned.select(
         *[docs[c] for c in docs.columns],
         F.struct(
-            F.col("scan_.n_words").alias("n_words"),
-            F.coalesce(F.col("scan_.scan.phrases"), F.expr("array()")).alias("phrases"),
-            F.coalesce(F.col("scan_.scan.found"), F.expr("array()")).alias("found"),
+            F.col(f"{name}.n_words").alias("n_words"),
+            F.coalesce(F.col(f"{name}.scan.phrases"), F.expr("array()")).alias("phrases"),
+            F.coalesce(F.col(f"{name}.scan.found"), F.expr("array()")).alias("found"),
         ).alias("license_scan_"),
     )

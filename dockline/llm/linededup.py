@@ -110,19 +110,20 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def delete_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut out of ``text``; adds ``deleted_lines_``.
 
-    Documents keep all other lines and columns. A text that is one big copy becomes empty, and
+    Documents keep all other lines and columns (a column named ``deleted_lines_`` is replaced). A text that is one big copy becomes empty, and
     a NULL text stays NULL. A line run that repeats itself without a gap keeps its first period.
     """
+    docs = docs.drop("deleted_lines_")
     copies = repeated_runs(docs.select("doc_id", "text"), min_words)
     copies = written(copies.select(F.col("doc_id").alias("of_"), F.col("text_hash").alias("hash_"), "deleted"), "line-runs")
     text = F.coalesce(docs["text"], F.lit(""))
     kept = F.filter(
         F.split(docs["text"], "\n", -1),
-        lambda _, i: ~F.exists(F.col("deleted"), lambda r: (i >= r["start"]) & (i < r["end"])),
+        lambda _, i: ~F.exists(copies["deleted"], lambda r: (i >= r["start"]) & (i < r["end"])),
     )
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("of_")) & (F.xxhash64(text) == F.col("hash_")), "left")
-    lines = F.aggregate("deleted", F.lit(0), lambda n, r: n + r["end"] - r["start"])
+    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["of_"]) & (F.xxhash64(text) == copies["hash_"]), "left")
+    lines = F.aggregate(copies["deleted"], F.lit(0), lambda n, r: n + r["end"] - r["start"])
     return joined.select(
-        *[F.when(F.col("deleted").isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else docs[c] for c in docs.columns],
+        *[F.when(copies["deleted"].isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else docs[c] for c in docs.columns],
         F.coalesce(lines, F.lit(0)).alias("deleted_lines_"),
     )

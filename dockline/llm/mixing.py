@@ -49,6 +49,8 @@ def source_budgets(sizes: DataFrame, total_share: float, max_epochs: int, weight
 
 def mix(
     docs: DataFrame,
+    size: str = "size",
+    quality: str = "quality",
     total_share: float = 1.5,
     max_epochs: int = 2,
     weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -56,18 +58,23 @@ def mix(
 ) -> DataFrame:
     """``docs`` with ``source_size_``, ``target_`` and ``copies_``, how often the mix takes each document.
 
-    ``docs`` has ``doc_id``, ``source``, ``size_`` (words) and ``quality_`` (sampling weight above 0),
-    and may have more columns. Every source's taken words differ from its target by half a
-    document at most, and no document is taken more than ``max_epochs`` times. The choice depends
-    on ``doc_id`` and ``seed`` alone, so reruns agree; among rows with equal ids the order is
-    by size. Documents without words are taken once per complete epoch.
+    ``docs`` has ``doc_id``, ``source``, a column of sizes in words and one of sampling weights above 0;
+    columns with the names of the new ones are replaced. Every source's taken words differ from its
+    target by half a document at most, and no document is taken more than ``max_epochs`` times. The
+    choice depends on ``doc_id`` and ``seed`` alone, so reruns agree; among rows with equal ids the
+    order is by size. Documents without words are taken once per complete epoch, and NULL is a
+    source of its own.
 
     Only documents in the one key range where a source's budget ends are ordered and summed
     one by one; all others are decided by the sums of whole ranges.
     """
+    # The row travels in one column, so that none of its names can clash.
+    docs = docs.drop("source_size_", "target_", "copies_")
+    packed = F.struct(*[docs[c] for c in docs.columns]).alias("row_")
+    rows = docs.select(packed, "doc_id", "source", docs[size].alias("size_"), docs[quality].alias("quality_"))
     # u^(1/w) falls as the exponential key -ln(u)/w rises, and stays between 0 and 1.
     draw = F.pow((F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 1) / float(1 << 52), F.lit(1.0) / F.col("quality_"))
-    keyed = docs.withColumn("draw_", draw).withColumn("range_", F.floor((F.lit(1.0) - F.col("draw_")) * KEY_RANGES).cast("int"))
+    keyed = rows.withColumn("draw_", draw).withColumn("range_", F.floor((F.lit(1.0) - F.col("draw_")) * KEY_RANGES).cast("int"))
     ranges = written(keyed.groupBy("source", "range_").agg(F.sum("size_").alias("size_")), "mix-ranges")
     sizes = ranges.groupBy("source").agg(F.sum("size_").alias("source_size"))
     budgets = source_budgets(sizes, total_share, max_epochs, weights)
@@ -100,6 +107,5 @@ def mix(
     chosen = (F.col("chosen_") & (F.col("size_") > 0)).cast("int")
     return (
         others.unionByName(last)
-        .withColumn("copies_", (F.col("epochs_") + chosen).cast("int"))
-        .drop("draw_", "range_", "epochs_", "rest_", "end_", "chosen_")
+        .select("row_.*", "source_size_", "target_", (F.col("epochs_") + chosen).cast("int").alias("copies_"))
     )

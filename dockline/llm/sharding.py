@@ -82,12 +82,14 @@ def shuffle_into_shards(df: DataFrame, keys: list[str], shards: int, order: list
     between rows with equal keys. NULL keys are numbered like any value, an empty table gives
     an empty result, and columns of ``df`` named ``shard`` or ``slot`` are replaced.
     """
-    numbered = number_rows(df.drop("shard", "slot"), keys, order or [])
-    rows = F.col("rows_")
-    place = feistel(F.col("row_number_"), rows, F.ceil(F.sqrt(rows.cast("double"))), seed)
-    return (
-        numbered.withColumn("place_", place)
-        .withColumn("shard", F.pmod("place_", F.lit(shards)).cast("int"))
-        .withColumn("slot", F.floor(F.col("place_") / shards).cast("long"))
-        .drop("row_number_", "rows_", "place_")
+    order = order or []
+    # The row travels in one column, so that none of its names can clash.
+    rows = df.drop("shard", "slot")
+    names = [f"key{i}_" for i in range(len(keys) + len(order))]
+    packed = rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row_"), *[rows[c].alias(n) for c, n in zip(keys + order, names)])
+    numbered = number_rows(packed, names[: len(keys)], names[len(keys) :])
+    count = F.col("rows_")
+    place = feistel(F.col("row_number_"), count, F.ceil(F.sqrt(count.cast("double"))), seed)
+    return numbered.select("row_", place.alias("place_")).select(
+        "row_.*", F.pmod("place_", F.lit(shards)).cast("int").alias("shard"), F.floor(F.col("place_") / shards).cast("long").alias("slot")
     )
