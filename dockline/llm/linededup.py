@@ -121,7 +121,8 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.split(docs["text"], "\n", -1),
         lambda _, i: ~F.exists(copies["deleted"], lambda r: (i >= r["start"]) & (i < r["end"])),
     )
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["of_"]) & (F.xxhash64(text) == copies["hash_"]), "left")
+    # A merge join at every size: the plan and its cost don't change when the copies outgrow a broadcast.
+    joined = docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["of_"]) & (F.xxhash64(text) == copies["hash_"]), "left")
     lines = F.aggregate(copies["deleted"], F.lit(0), lambda n, r: n + r["end"] - r["start"])
     return joined.select(
         *[F.when(copies["deleted"].isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else docs[c] for c in docs.columns],
