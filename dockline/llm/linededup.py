@@ -88,6 +88,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     runs = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.explode(_runs(text, min_words)).alias("run"))
     runs = runs.select("doc_id", "text_hash", "run.start", "run.end", F.col("run.name.a").alias("a"), F.col("run.name.b").alias("b"))
+    runs = written(runs, "run-names")  # read twice below; naming the runs is most of the work
     place = F.struct("doc_id", "text_hash", "start")
     intervals = runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(~F.col("first").eqNullSafe(F.col("last")))
     later = runs.join(intervals.drop("last"), ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
