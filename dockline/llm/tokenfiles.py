@@ -13,6 +13,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,8 +33,8 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 #: Stands for a NULL document id.
 NO_ID = -(1 << 63)
-#: Distinct words whose ids a task keeps in memory.
-KNOWN_WORDS = 400_000
+#: Distinct words whose ids a Python worker keeps in memory.
+KNOWN_WORDS = 800_000
 
 
 class Encoder:
@@ -66,6 +67,12 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 
+@cache
+def shared_encoder(path: str, end_id: int, by_word: bool) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return Encoder(path, end_id, by_word)
+
+
 def _skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
@@ -81,7 +88,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, by_w
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, packer = Encoder(tokenizer, end_id, by_word), zstandard.ZstdCompressor(level=level)
+        encoder, packer = shared_encoder(tokenizer, end_id, by_word), zstandard.ZstdCompressor(level=level)
         store, root = fs.FileSystem.from_uri(folder)
         part, out, name = TaskContext.get().partitionId(), None, ""
         ids, table, tokens = [], [], 0
