@@ -93,8 +93,21 @@ def indexed_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
     return docs.select("doc_id", "text").mapInPandas(index, "doc_id long, n long, a long, b long, prefix array<long>")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (``x``, ``y``: ids) whose documents' sets have the similarity, compared exactly."""
+def possible_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (``x``, ``y``) that may have the similarity, by their prefixes.
+
+    The prefix that ends first in the global order shows all common elements up to there, so two
+    sets share no more than the elements common to both prefixes and the rest of one set.
+    """
+    side = lambda name, n, prefix: classes.select(F.col("x").alias(name), F.col("n").alias(n), F.col("prefix").alias(prefix))
+    joined = pairs.join(side("x", "n", "left"), "x").join(side("y", "m", "right"), "y")
+    most = F.size(F.array_intersect("left", "right")) + F.greatest(F.col("n") - F.size("left"), F.col("m") - F.size("right"))
+    return joined.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("x", "y")
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those ``pairs`` (``x``, ``y``: ids in ``classes``) whose sets have the similarity, compared exactly."""
+    pairs = written(possible_pairs(pairs, classes, percent), "pairs")
     ids = written(pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct(), "pair-ids")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
@@ -133,12 +146,14 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     group = F.struct(F.xxhash64("n", "prefix").alias("g"), F.xxhash64("prefix", "n").alias("h"))
     members = classes.select("x", "n", group.alias("group"), F.explode("prefix").alias("shingle"))
 
-    # First round: each set with the smallest set that has the same prefix element.
+    # First round: each set with one other, the smallest set for most of its prefix elements.
     hubs = members.groupBy("shingle").agg(F.min("x").alias("y"), F.max("x").alias("last")).where("y < last").drop("last")
     near = F.col("n") * 100 >= F.col("m") * percent
     hubs = hubs.join(classes.select(F.col("x").alias("y"), F.col("n").alias("m")), "y")
     stars = members.join(hubs, "shingle").where((F.col("x") > F.col("y")) & near & (F.col("m") * 100 >= F.col("n") * percent))
-    links = written(similar_pairs(docs, written(stars.select("x", "y").distinct(), "pairs"), width, percent), "similar")
+    votes = stars.groupBy("x", "y").count()
+    best = votes.groupBy("x").agg(F.max_by("y", F.struct("count", -F.col("y"))).alias("y"))
+    links = written(similar_pairs(docs, best, classes, width, percent), "similar")
     known = connected_components(links)
 
     # Second round: all pairs of groups with a common prefix element and members not yet connected.
@@ -152,8 +167,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     of = classes.select("x", group.alias("group")).join(known.withColumnRenamed("node", "x"), "x", "left")
     of = of.select("x", "group", F.coalesce("component", "x").alias("part"))
     expanded = paired.join(of, ["group", "part"]).join(of.select(F.col("x").alias("y"), F.col("group").alias("group2"), F.col("part").alias("part2")), ["group2", "part2"])
-    more = written(expanded.select("x", "y").distinct(), "pairs")
-    found = connected_components(links.union(similar_pairs(docs, more, width, percent)))
+    more = expanded.select("x", "y").distinct()
+    found = connected_components(links.union(similar_pairs(docs, more, classes, width, percent)))
 
     named = classes.join(found.withColumnRenamed("node", "x"), "x", "left").select("a", "b", F.coalesce("component", "x").alias("component"))
     return sets.join(named, ["a", "b"], "left").select(
