@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def count_to_int(value: Column) -> Column:
@@ -18,3 +19,22 @@ def count_to_int(value: Column) -> Column:
 def flag_equals_one(value: Column) -> Column:
     """True only for a flag equal to 1; NULL stays NULL."""
     return value == F.lit(1.0)
+
+
+def parse_json(value: Column, schema: str | StructType) -> Column:
+    """``value`` read as one JSON object of ``schema``; NULL unless the whole text is valid JSON.
+
+    Single quotes and NaN are not JSON. The text is read as the only element of an array, so
+    anything that follows the object makes it invalid.
+    """
+    kind = schema if isinstance(schema, str) else schema.simpleString()
+    kind = kind if kind.lower().startswith("struct<") else f"struct<{kind}>"
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{kind}>", options)
+    # The inner function reads the parsed array twice without parsing twice.
+    return F.element_at(F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0)))), 1)
+
+
+def json_text(value: Column, name: str, parsed: Column) -> Column:
+    """``parsed``, the field ``name`` of the flat JSON object ``value``, if it was sent as text."""
+    return F.when(value.rlike(f'"{name}"\\s*:\\s*"'), parsed)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockline.functions.jsonvalues import count_to_int, flag_equals_one
+from dockline.functions.jsonvalues import count_to_int, flag_equals_one, json_text, parse_json
 from dockline.functions.timeparse import iso_instant_seconds
 from dockline.schemas import (
     GBFS_INFORMATION_PRODUCER,
@@ -127,7 +127,7 @@ class Route:
 def _parse(value: Column, routes: list[Route]) -> Column:
     gbfs = next((r.dialect.element for r in routes if r.dialect.name == "gbfs"), None)
     citybikes = next((r.dialect.element for r in routes if r.dialect.name == "citybikes"), None)
-    return F.from_json(value, envelope_schema(gbfs, citybikes))
+    return parse_json(value, envelope_schema(gbfs, citybikes))
 
 
 def _feed_time(parsed: Column, routes: list[Route]) -> Column:
@@ -383,7 +383,11 @@ def decode_flat_records(records: DataFrame, value_col: str = "value", keep: list
     keep = keep or []
     # The parse feeds a one-row generator, so filters on decoded fields stay above it and
     # never re-parse the message.
-    parsed = F.explode(F.array(F.from_json(F.col(value_col), STATION_RECORD)))
+    value = F.col(value_col)
+    typed = lambda r: F.struct(
+        *[(json_text(value, c, r[c]) if c in ("station_id", "name") else r[c]).alias(c) for c in RECORD_COLUMNS]
+    )
+    parsed = F.explode(F.transform(F.array(parse_json(value, STATION_RECORD)), typed))
     staged = records.select(*keep, parsed.alias("_r"))
     return staged.select(*keep, *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS])
 

@@ -178,7 +178,7 @@ def bind_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Fields bound by position to the nine record columns, unparseable values NULL."""
     keep = keep if keep is not None else ["file_id", "line_no"]
     cols = [
-        _typed(F.element_at(F.col("fields"), i + 1), kind).alias(name)
+        _typed(F.try_element_at(F.col("fields"), F.lit(i + 1)), kind).alias(name)
         for i, (name, kind) in enumerate(zip(RECORD_COLUMNS, _RECORD_KINDS))
     ]
     return lines.select(*keep, *cols)

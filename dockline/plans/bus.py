@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.functions.jsonvalues import parse_json
 from dockline.operators import decode as d
 from dockline.operators.rows import keep_where
 from dockline.plans import common
@@ -32,7 +33,7 @@ LATE_AFTER_SECONDS = 60
 
 def _parsed(msgs: DataFrame, schema: str) -> DataFrame:
     """``msgs`` with the envelope parsed once into the column ``_p``."""
-    return msgs.withColumn("_p", F.from_json(F.col("value"), schema))
+    return msgs.withColumn("_p", parse_json(F.col("value"), schema))
 
 
 def _readable(parsed) -> F.Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockline.functions.jsonvalues import parse_json
 from dockline.operators.ordered import previous_in_order
 from dockline.operators.rows import keep_where
 from dockline.plans import common
@@ -27,7 +28,7 @@ def poll_gaps(messages: DataFrame, registry: DataFrame, factor: float = 2.0) ->
     producer on its own topic (copies count once). A gap is the time between two
     consecutive stamps when it exceeds ``factor`` times the producer's poll interval.
     """
-    parsed = messages.withColumn("_p", F.from_json("value", STAMPS))
+    parsed = messages.withColumn("_p", parse_json(F.col("value"), STAMPS))
     readable = F.col("_p.metadata").isNotNull() & F.col("_p.payload").isNotNull()
     stamps = keep_where(
         parsed.select(

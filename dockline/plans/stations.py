@@ -72,13 +72,26 @@ def info_versions(info: DataFrame) -> DataFrame:
     )
 
 
-def merge_info_history(history: DataFrame, new_info: DataFrame) -> DataFrame:
+def merge_info_history(history: DataFrame, new_info: DataFrame, all_info: DataFrame | None = None) -> DataFrame:
     """Merge new information rows into a history table made by ``info_versions``.
 
     ``history`` is the stored table (read back from where the last merge wrote it). Each
     stored version stands for its first and last row; together with the new rows they
-    rebuild exactly the versions the full raw history would give.
+    rebuild exactly the versions the full raw history would give, as long as no new row is older
+    than its station's last stored one. A late row may fall inside a stored version, whose rows
+    in between are not kept; stations with late rows are rebuilt from ``all_info``, every
+    information row so far. Without it, late rows are left out.
     """
+    seen = history.groupBy("station_id").agg(F.max("last_seen").alias("_seen"))
+    placed = new_info.select("station_id", "last_updated", *ATTRIBUTES).join(seen, "station_id", "left")
+    late = F.coalesce(F.col("last_updated") < F.col("_seen"), F.lit(False))
+    if all_info is None:
+        new_info = placed.where(~late)
+    else:
+        stations = placed.where(late).select("station_id").distinct()
+        again = all_info.select("station_id", "last_updated", *ATTRIBUTES).join(stations, "station_id", "left_semi")
+        history = history.join(stations, "station_id", "left_anti")
+        new_info = new_info.select("station_id", "last_updated", *ATTRIBUTES).unionByName(again).distinct()
     firsts = history.select("station_id", F.col("valid_from").alias("last_updated"), *ATTRIBUTES)
     lasts = history.select("station_id", F.col("last_seen").alias("last_updated"), *ATTRIBUTES)
     rows = firsts.unionByName(lasts).unionByName(new_info.select("station_id", "last_updated", *ATTRIBUTES))

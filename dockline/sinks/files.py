@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_SCHEMA = "raw_payload STRING, date STRING"
-BATCH_LOG_SCHEMA = "batch_id BIGINT, path STRING, rows BIGINT, committed_at TIMESTAMP"
+BATCH_LOG_SCHEMA = "batch_id BIGINT, path STRING, rows BIGINT, query STRING, committed_at TIMESTAMP"
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -51,13 +52,17 @@ def write_version(
     fmt: str = "parquet",
     files: int | None = None,
     name: str = "version",
+    query: str = "",
+    publish_empty: bool = True,
 ) -> str:
     """Write ``df`` as a new version under ``root`` and commit it; return its folder.
 
     A version is written to a fresh folder and then recorded in the commit table
     ``<root>/_commits``. Nothing is deleted or overwritten, so a reader (``latest_version``)
     always finds a complete result, and a write cut short by a lost executor or a restart
-    leaves only an uncommitted folder behind.
+    leaves only an uncommitted folder behind. ``query`` names the streaming query whose batch
+    this is, by its checkpoint. Without ``publish_empty``, a version without rows isn't committed,
+    so readers keep the previous one.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -75,7 +80,9 @@ def write_version(
     else:
         writer.parquet(path)
     rows = int(observed.get["rows"])
-    log = spark.createDataFrame([(batch_id, path, rows)], "batch_id BIGINT, path STRING, rows BIGINT")
+    if rows == 0 and not publish_empty:
+        return path
+    log = spark.createDataFrame([(batch_id, path, rows, query)], BATCH_LOG_SCHEMA.rpartition(",")[0])
     log.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/_commits")
     return path
 
@@ -86,30 +93,47 @@ def ensure_commit_table(spark: SparkSession, root: str, schema: str = BATCH_LOG_
     spark.createDataFrame([], schema).write.mode("append").parquet(f"{root.rstrip('/')}/{name}")
 
 
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit table under ``root``; None only when there is none. Any other error stops the job,
+    as a snapshot made without its predecessor would lose rows."""
+    try:
+        return spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def last_batch(spark: SparkSession, root: str, query: str) -> int:
+    """The last batch that ``query`` committed under ``root``, -1 before its first."""
+    log = _commits(spark, root)
+    newest = None if log is None else log.where(F.col("query") == query).agg(F.max("batch_id")).first()[0]
+    return -1 if newest is None else int(newest)
+
+
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """``(batch_id, folder)`` of the newest committed version under ``root``, or None."""
-    try:
-        log = spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
-    except Exception:
+    log = _commits(spark, root)
+    if log is None:
         return None
-    row = log.agg(F.max(F.struct("batch_id", "committed_at", "path")).alias("b")).first()
+    row = log.agg(F.max(F.struct("committed_at", "batch_id", "path")).alias("b")).first()
     if row is None or row["b"] is None:
         return None
     return int(row["b"]["batch_id"]), row["b"]["path"]
 
 
-def write_mart_csv(df: DataFrame, root: str, batch_id: int = 0, files: int = 1) -> str:
+def write_mart_csv(df: DataFrame, root: str, batch_id: int = 0, files: int = 1, publish_empty: bool = True) -> str:
     """Publish ``df`` as the current mart: one headed CSV file (by default) in a new version.
 
     The newest committed version replaces the previous one for readers; the repartition
     only narrows the final write, so the work before it stays parallel.
     """
-    return write_version(df, root, batch_id, fmt="csv", files=files, name="mart")
+    return write_version(df, root, batch_id, fmt="csv", files=files, name="mart", publish_empty=publish_empty)
 
 
 def write_batch_folder(df: DataFrame, root: str, batch_id: int, files: int = 1) -> str:
-    """Write one micro-batch's mart into its own committed folder (see ``write_version``)."""
-    return write_version(df, root, batch_id, fmt="csv", files=files, name="mart-batch")
+    """Write one micro-batch's mart into its own committed folder, unless it has no rows."""
+    return write_version(df, root, batch_id, fmt="csv", files=files, name="mart-batch", publish_empty=False)
 
 
 def latest_batch_path(spark: SparkSession, root: str) -> str | None:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Largest input that is dealt anew to use every core.
+SPREAD_BYTES = 1 << 30
+
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``.
@@ -19,9 +22,17 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return df
 
 
+def scan_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads, as Spark estimates it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has fewer splits."""
-    if df.isStreaming:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer splits.
+
+    Inputs above SPREAD_BYTES are never shuffled, however many cores the cluster has.
+    """
+    if df.isStreaming or scan_bytes(df) > SPREAD_BYTES:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

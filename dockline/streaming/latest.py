@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockline.operators.decode import decode_flat_records
 from dockline.operators.latest import newest_per_key
 from dockline.schemas import KEYED_RECORD_COLUMNS, RECORD_COLUMNS
-from dockline.sinks.files import ensure_commit_table, latest_version, write_version
+from dockline.sinks.files import ensure_commit_table, last_batch, latest_version, write_version
 from dockline.streaming.common import with_trigger
 
 
@@ -100,19 +100,19 @@ def merge_snapshot(snapshot: DataFrame | None, batch: DataFrame) -> DataFrame:
     return newest_per_key(both, ["station_id"], ["last_updated"], KEYED_RECORD_COLUMNS)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, root: str, query: str = "") -> None:
     """Merge one micro-batch of flat records into the snapshot table under ``root``.
 
-    Each merge writes a new committed snapshot version; a batch at or below the last
-    committed id (a replay after a restart) is skipped.
+    Each merge writes a new committed snapshot version; a batch that
+    ``query`` has committed before (a replay after a restart) is skipped.
     """
     spark = batch.sparkSession
-    last = latest_version(spark, root)
-    if last is not None and batch_id <= last[0]:
+    if batch_id <= last_batch(spark, root, query):
         return
+    last = latest_version(spark, root)
     previous = None if last is None else spark.read.parquet(last[1])
     merged = merge_snapshot(previous, decode_flat_records(batch))
-    write_version(merged, root, batch_id, name="snapshot")
+    write_version(merged, root, batch_id, name="snapshot", query=query)
 
 
 def start_snapshot_upsert(
@@ -121,7 +121,7 @@ def start_snapshot_upsert(
     """Upsert each micro-batch of flat records into the station snapshot under ``root``."""
     ensure_commit_table(record_messages.sparkSession, root)
     writer = record_messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: upsert_batch(df, bid, root)
+        lambda df, bid: upsert_batch(df, bid, root, query=checkpoint)
     )
     return with_trigger(writer, trigger).start()
 

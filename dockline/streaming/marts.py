@@ -57,13 +57,13 @@ def start_mart_overwrite(
     """Update-mode mart: each micro-batch's changed windows become the current CSV mart.
 
     Each batch is published as a new committed version under ``path``; readers take the
-    newest one (``sinks.files.latest_batch_path``).
+    newest one (``sinks.files.latest_batch_path``). A batch without rows publishes nothing.
     """
     mart = windowed_mart_stream(feeds)
     writer = (
         mart.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_mart_csv(batch, path, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_mart_csv(batch, path, batch_id, publish_empty=False))
     )
     return with_trigger(writer, trigger).start()
 
@@ -88,10 +88,7 @@ def start_mart_batch_folders(
 
 
 def _last_progress(spark: SparkSession, root: str):
-    try:
-        log = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root}/_progress")
-    except Exception:
-        return None
+    log = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root}/_progress")  # made when the job starts
     row = log.agg(F.max(F.struct("batch_id", "max_event_seconds", "state_path")).alias("p")).first()
     return None if row is None or row["p"] is None else row["p"]
 
