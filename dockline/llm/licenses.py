@@ -113,6 +113,9 @@ NOTICES = [
     ("isc", "permission", 0.9, "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", 0.9, "redistribution and use in source and binary forms with or without modification are permitted"),
     ("gpl", "redistribute", 0.85, "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("apache-2", "apache", 0.8, "apache license(?: version)? (?:2 0|2)"),
+    ("gpl-2", "general", 0.8, "gnu general public license(?: version)? (?:2 0|2)"),
+    ("gpl-3", "general", 0.8, "gnu general public license(?: version)? (?:3 0|3)"),
     ("cc-by-nc", "cc", 0.75, "cc by nc(?: [1-4] [05])?"),
     ("cc-by-nc-sa", "cc", 0.75, "cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "cc", 0.75, "cc by nc nd(?: [1-4] [05])?"),
