@@ -8,6 +8,8 @@ groups; groups that share a prefix element are paired, and their members are com
 Groups of thousands of near copies would give millions of pairs. Therefore a first round
 compares every set only with the smallest one it shares a prefix element with. The second
 round compares all pairs that are left between sets not yet connected, which loses no component.
+Most pairs just below the threshold fall to a sketch: a few words of bits in which every element
+of a set flips one. Two sketches differ in no more bits than the sets differ in elements.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.llm.common import chunks, written
@@ -29,6 +31,8 @@ from dockline.llm.wordhash import WORD_BASE, run_hashes, scramble, word_hashes
 COMMON = 32
 #: The list of common shingles that each task holds never exceeds this number.
 MOST_COMMON = 1_000_000
+#: 64-bit numbers in a sketch.
+SKETCH = 4
 #: Largest number of ids that is broadcast to pick documents.
 BROADCAST_IDS = 2_000_000
 
@@ -53,6 +57,31 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
+def sketch(s: np.ndarray) -> np.ndarray:
+    """Bits that are 1 where an odd number of elements of ``s`` fall."""
+    odd = np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.intp), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def close_sketches(left: str, right: str, n: str, m: str, percent: int) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` may have the similarity, by the sketches of two groups.
+
+    ``left`` and ``right`` start the names of the columns with the bits that are 1 in all (``_all0``...)
+    and in any (``_any0``...) of a group's sketches. Only bits count in which all members of one group
+    differ from all of the other.
+    """
+    differ = " + ".join(
+        f"bit_count(({left}_all{k} & ~{right}_any{k}) | ({right}_all{k} & ~{left}_any{k}))" for k in range(SKETCH)
+    )
+    return F.expr(f"({differ}) * {100 + percent} <= ({n} + {m}) * {100 - percent}")
+
+
+def group_sketches(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The bits of ``close_sketches`` for each group of ``df`` (``sketch``)."""
+    bits = [F.expr(f"bit_{how}(sketch[{k}])").alias(f"{name}_{word}{k}") for how, word in (("and", "all"), ("or", "any")) for k in range(SKETCH)]
+    return df.groupBy(*keys).agg(*bits)
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
@@ -78,7 +107,7 @@ def common_shingles(docs: DataFrame, width: int, percent: int) -> np.ndarray:
 
 
 def indexed_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` (set size), ``a`` and ``b`` (a 128-bit digest of the set) and its ``prefix``."""
+    """``doc_id``, ``n`` (set size), ``a`` and ``b`` (a 128-bit digest of the set), its ``sketch`` and its ``prefix``."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -87,10 +116,10 @@ def indexed_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
                 last = np.isin(s, common, assume_unique=True) if len(common) and len(s) else np.zeros(len(s), bool)
                 prefix = np.concatenate([s[~last], s[last]])[: prefix_length(len(s), percent)]
                 digest = np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64)
-                rows.append((len(s), int(digest[0]), int(digest[1]), _signed(prefix)))
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n", "a", "b", "prefix"])], axis=1)
+                rows.append((len(s), int(digest[0]), int(digest[1]), sketch(s), _signed(prefix)))
+            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(rows, columns=["n", "a", "b", "sketch", "prefix"])], axis=1)
 
-    return docs.select("doc_id", "text").mapInPandas(index, "doc_id long, n long, a long, b long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInPandas(index, "doc_id long, n long, a long, b long, sketch array<long>, prefix array<long>")
 
 
 def possible_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -141,7 +170,8 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     """
     sets = written(indexed_sets(docs, common_shingles(docs, width, percent), width, percent), "sets")
     usable = sets.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    classes = usable.groupBy("a", "b").agg(F.min("doc_id").alias("x"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    firsts = [F.first(c).alias(c) for c in ("n", "sketch", "prefix")]
+    classes = usable.groupBy("a", "b").agg(F.min("doc_id").alias("x"), *firsts)
     classes = written(classes, "set-classes")
     group = F.struct(F.xxhash64("n", "prefix").alias("g"), F.xxhash64("prefix", "n").alias("h"))
     members = classes.select("x", "n", group.alias("group"), F.explode("prefix").alias("shingle"))
@@ -157,16 +187,23 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     known = connected_components(links)
 
     # Second round: all pairs of groups with a common prefix element and members not yet connected.
-    members = members.join(known.withColumnRenamed("node", "x"), "x", "left").withColumn("part", F.coalesce("component", "x"))
-    parts = members.groupBy("shingle", "group", "part").agg(F.first("n").alias("n"))
+    known = known.withColumnRenamed("node", "x")
+    own = classes.select("x", "n", "sketch", group.alias("group")).join(known, "x", "left")
+    own = written(own.select("x", "n", "sketch", "group", F.coalesce("component", "x").alias("part")), "set-parts")
+    parts = members.join(own.select("x", "part"), "x").groupBy("shingle", "group", "part").agg(F.first("n").alias("n"))
     mixed = parts.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("shingle")
-    parts = written(parts.join(mixed, "shingle"), "group-parts")
-    other = parts.select("shingle", F.col("group").alias("group2"), F.col("part").alias("part2"), F.col("n").alias("m"))
-    paired = parts.join(other, "shingle").where((F.col("part") < F.col("part2")) & near & (F.col("m") * 100 >= F.col("n") * percent))
-    paired = paired.select("group", "part", "group2", "part2").distinct()
-    of = classes.select("x", group.alias("group")).join(known.withColumnRenamed("node", "x"), "x", "left")
-    of = of.select("x", "group", F.coalesce("component", "x").alias("part"))
-    expanded = paired.join(of, ["group", "part"]).join(of.select(F.col("x").alias("y"), F.col("group").alias("group2"), F.col("part").alias("part2")), ["group2", "part2"])
+    parts = parts.join(mixed, "shingle").join(group_sketches(own, ["group", "part"], "left"), ["group", "part"])
+    parts = written(parts, "group-parts")
+    renamed = {"group": "group2", "part": "part2", "n": "m"} | {c: c.replace("left", "right") for c in parts.columns if c.startswith("left")}
+    similar_size = near & (F.col("m") * 100 >= F.col("n") * percent)
+    possible = (F.col("part") < F.col("part2")) & similar_size & close_sketches("left", "right", "n", "m", percent)
+    paired = parts.join(parts.withColumnsRenamed(renamed), "shingle").where(possible)
+    paired = written(paired.select("group", "part", "group2", "part2").distinct(), "group-pairs")
+
+    bits = [F.col("sketch")[k].alias(f"left_{word}{k}") for word in ("all", "any") for k in range(SKETCH)]
+    one = own.select("x", "n", "group", "part", *bits)
+    other = one.withColumnsRenamed({"x": "y"} | {c: renamed[c] for c in one.columns if c in renamed})
+    expanded = paired.join(one, ["group", "part"]).join(other, ["group2", "part2"]).where(close_sketches("left", "right", "n", "m", percent))
     more = expanded.select("x", "y").distinct()
     found = connected_components(links.union(similar_pairs(docs, more, classes, width, percent)))
 

@@ -163,6 +163,12 @@ def test_near_duplicates_against_brute_force(spark, prose):
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(len(copy))] = prose(1)
             texts.append(" ".join(copy))
+    base = prose(150).split()  # one large group of copies, many of them just below the threshold
+    for _ in range(120):
+        copy = list(base)
+        for _ in range(rng.randint(1, 6)):
+            copy[rng.randrange(len(copy))] = prose(1)
+        texts.append(" ".join(copy))
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
