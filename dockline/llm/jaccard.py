@@ -82,6 +82,11 @@ def group_sketches(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(*bits)
 
 
+def one_sketch(name: str) -> list[Column]:
+    """The same columns for a group of one set."""
+    return [F.col("sketch")[k].alias(f"{name}_{word}{k}") for word in ("all", "any") for k in range(SKETCH)]
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
@@ -122,29 +127,34 @@ def indexed_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
     return docs.select("doc_id", "text").mapInPandas(index, "doc_id long, n long, a long, b long, sketch array<long>, prefix array<long>")
 
 
+def rows_in_pairs(df: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` stands in ``pairs`` (``x``, ``y``)."""
+    ids = written(pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct(), "pair-ids")
+    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return df.join(wanted, df[key] == wanted["id"], "left_semi")
+
+
 def possible_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (``x``, ``y``) that may have the similarity, by their prefixes.
 
     The prefix that ends first in the global order shows all common elements up to there, so two
     sets share no more than the elements common to both prefixes and the rest of one set.
     """
-    side = lambda name, n, prefix: classes.select(F.col("x").alias(name), F.col("n").alias(n), F.col("prefix").alias(prefix))
-    joined = pairs.join(side("x", "n", "left"), "x").join(side("y", "m", "right"), "y")
+    needed = written(rows_in_pairs(classes.select("x", "n", "prefix"), "x", pairs), "pair-prefixes")
+    joined = pairs.join(needed.withColumnRenamed("prefix", "left"), "x").join(needed.toDF("y", "m", "right"), "y")
     most = F.size(F.array_intersect("left", "right")) + F.greatest(F.col("n") - F.size("left"), F.col("m") - F.size("right"))
     return joined.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("x", "y")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``x``, ``y``: ids in ``classes``) whose sets have the similarity, compared exactly."""
-    pairs = written(possible_pairs(pairs, classes, percent), "pairs")
-    ids = written(pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct(), "pair-ids")
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    pairs = written(possible_pairs(written(pairs, "pairs"), classes, percent), "possible-pairs")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"].tolist(), width)]})
 
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id"), "left_semi")
+    texts = rows_in_pairs(docs.select("doc_id", "text"), "doc_id", pairs)
     full = written(texts.mapInPandas(sets, "id long, shingles binary").dropDuplicates(["id"]), "shingle-sets")
 
     @F.pandas_udf("boolean")
@@ -173,37 +183,37 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     firsts = [F.first(c).alias(c) for c in ("n", "sketch", "prefix")]
     classes = usable.groupBy("a", "b").agg(F.min("doc_id").alias("x"), *firsts)
     classes = written(classes, "set-classes")
-    group = F.struct(F.xxhash64("n", "prefix").alias("g"), F.xxhash64("prefix", "n").alias("h"))
-    members = classes.select("x", "n", group.alias("group"), F.explode("prefix").alias("shingle"))
+    near = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
+    near &= close_sketches("left", "right", "n", "m", percent)
 
-    # First round: each set with one other, the smallest set for most of its prefix elements.
+    # Most shingles stand in one prefix only; the others go on, with the smallest set that has them.
+    members = classes.select("x", F.explode("prefix").alias("shingle"))
     hubs = members.groupBy("shingle").agg(F.min("x").alias("y"), F.max("x").alias("last")).where("y < last").drop("last")
-    near = F.col("n") * 100 >= F.col("m") * percent
-    hubs = hubs.join(classes.select(F.col("x").alias("y"), F.col("n").alias("m")), "y")
-    stars = members.join(hubs, "shingle").where((F.col("x") > F.col("y")) & near & (F.col("m") * 100 >= F.col("n") * percent))
-    votes = stars.groupBy("x", "y").count()
+    members = written(members.join(written(hubs, "hubs"), "shingle"), "shared-shingles")
+
+    # First round: each set with one other, the smallest set for most of its prefix elements.
+    votes = members.where("x > y").groupBy("x", "y").count()
+    votes = votes.join(classes.select("x", "n", *one_sketch("left")), "x")
+    votes = votes.join(classes.select(F.col("x").alias("y"), F.col("n").alias("m"), *one_sketch("right")), "y").where(near)
     best = votes.groupBy("x").agg(F.max_by("y", F.struct("count", -F.col("y"))).alias("y"))
     links = written(similar_pairs(docs, best, classes, width, percent), "similar")
-    known = connected_components(links)
+    known = connected_components(links).withColumnRenamed("node", "x")
 
     # Second round: all pairs of groups with a common prefix element and members not yet connected.
-    known = known.withColumnRenamed("node", "x")
+    group = F.struct(F.xxhash64("n", "prefix").alias("g"), F.xxhash64("prefix", "n").alias("h"))
     own = classes.select("x", "n", "sketch", group.alias("group")).join(known, "x", "left")
     own = written(own.select("x", "n", "sketch", "group", F.coalesce("component", "x").alias("part")), "set-parts")
-    parts = members.join(own.select("x", "part"), "x").groupBy("shingle", "group", "part").agg(F.first("n").alias("n"))
+    parts = members.join(own.drop("sketch"), "x").groupBy("shingle", "group", "part").agg(F.first("n").alias("n"))
     mixed = parts.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("shingle")
     parts = parts.join(mixed, "shingle").join(group_sketches(own, ["group", "part"], "left"), ["group", "part"])
     parts = written(parts, "group-parts")
     renamed = {"group": "group2", "part": "part2", "n": "m"} | {c: c.replace("left", "right") for c in parts.columns if c.startswith("left")}
-    similar_size = near & (F.col("m") * 100 >= F.col("n") * percent)
-    possible = (F.col("part") < F.col("part2")) & similar_size & close_sketches("left", "right", "n", "m", percent)
-    paired = parts.join(parts.withColumnsRenamed(renamed), "shingle").where(possible)
+    paired = parts.join(parts.withColumnsRenamed(renamed), "shingle").where((F.col("part") < F.col("part2")) & near)
     paired = written(paired.select("group", "part", "group2", "part2").distinct(), "group-pairs")
 
-    bits = [F.col("sketch")[k].alias(f"left_{word}{k}") for word in ("all", "any") for k in range(SKETCH)]
-    one = own.select("x", "n", "group", "part", *bits)
+    one = own.select("x", "n", "group", "part", *one_sketch("left"))
     other = one.withColumnsRenamed({"x": "y"} | {c: renamed[c] for c in one.columns if c in renamed})
-    expanded = paired.join(one, ["group", "part"]).join(other, ["group2", "part2"]).where(close_sketches("left", "right", "n", "m", percent))
+    expanded = paired.join(one, ["group", "part"]).join(other, ["group2", "part2"]).where(near)
     more = expanded.select("x", "y").distinct()
     found = connected_components(links.union(similar_pairs(docs, more, classes, width, percent)))
 
