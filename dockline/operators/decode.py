@@ -38,10 +38,11 @@ GBFS_STATUS_ELEMENT = (
     "num_docks_available: DOUBLE, is_renting: DOUBLE, is_returning: DOUBLE"
 )
 GBFS_INFORMATION_ELEMENT = "station_id: STRING, name: STRING, lat: DOUBLE, lon: DOUBLE"
-# ``extra`` is a map so that an absent flag can be told from an explicit null.
+# ``extra`` is a map so that an absent flag can be told from an explicit null, and its values
+# keep their JSON type so that the number 1 can be told from the text "1".
 CITYBIKES_ELEMENT = (
     "id: STRING, name: STRING, latitude: DOUBLE, longitude: DOUBLE, free_bikes: DOUBLE, "
-    "empty_slots: DOUBLE, timestamp: STRING, extra: MAP<STRING, STRING>"
+    "empty_slots: DOUBLE, timestamp: STRING, extra: MAP<STRING, VARIANT>"
 )
 
 ON_ERROR_MODES = ("fail", "drop")
@@ -225,7 +226,9 @@ def _rows(route: Route, output: str, parsed: Column, feed_time: Column) -> Colum
         raise ValueError(f"GBFS feeds carry no {output} rows")
 
     def flag(s: Column, key: str) -> Column:
-        value = flag_equals_one(s["extra"][key].try_cast("double"))
+        sent = s["extra"][key]
+        number = ~F.schema_of_variant(sent).isin("STRING", "BOOLEAN")
+        value = number & flag_equals_one(F.try_variant_get(sent, "$", "double"))
         if dialect.strict_flags:
             return F.coalesce(value, F.lit(False))
         return F.when(~F.map_contains_key(s["extra"], key), F.lit(True)).otherwise(

@@ -15,7 +15,7 @@ WITH flat AS (
         FROM station_records) r
 ), cb AS (
   SELECT CASE WHEN json_type(s, '$.free_bikes') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(trunc(json_extract(s, '$.free_bikes')::DOUBLE) AS INTEGER) END AS bikes_available, CASE WHEN json_type(s, '$.empty_slots') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(trunc(json_extract(s, '$.empty_slots')::DOUBLE) AS INTEGER) END AS docks_available,
-         CASE WHEN NOT json_exists(s, '$.extra.renting') THEN true ELSE coalesce(TRY_CAST(json_extract_string(s, '$.extra.renting') AS DOUBLE) = 1, false) END AS is_renting, CASE WHEN NOT json_exists(s, '$.extra.returning') THEN true ELSE coalesce(TRY_CAST(json_extract_string(s, '$.extra.returning') AS DOUBLE) = 1, false) END AS is_returning,
+         CASE WHEN NOT json_exists(s, '$.extra.renting') THEN true ELSE coalesce(json_type(s, '$.extra.renting') NOT IN ('VARCHAR', 'BOOLEAN') AND TRY_CAST(json_extract_string(s, '$.extra.renting') AS DOUBLE) = 1, false) END AS is_renting, CASE WHEN NOT json_exists(s, '$.extra.returning') THEN true ELSE coalesce(json_type(s, '$.extra.returning') NOT IN ('VARCHAR', 'BOOLEAN') AND TRY_CAST(json_extract_string(s, '$.extra.returning') AS DOUBLE) = 1, false) END AS is_returning,
          floor(epoch_us(TRY_CAST(json_extract_string(s, '$.timestamp') AS TIMESTAMPTZ)) / 1000000)::BIGINT AS last_updated, json_extract_string(s, '$.id') AS station_id,
          json_extract_string(s, '$.name') AS name, CASE WHEN json_type(s, '$.latitude') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract(s, '$.latitude')::DOUBLE END AS latitude, CASE WHEN json_type(s, '$.longitude') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN json_extract(s, '$.longitude')::DOUBLE END AS longitude
   FROM (SELECT *, unnest(json_extract(j, '$.payload.network.stations[*]')) AS s

@@ -1,6 +1,6 @@
 -- CityBikes v2 status of the San Francisco feed; both flag keys required.
 SELECT CASE WHEN json_type(s, '$.free_bikes') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(trunc(json_extract(s, '$.free_bikes')::DOUBLE) AS INTEGER) END AS bikes_available, CASE WHEN json_type(s, '$.empty_slots') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(trunc(json_extract(s, '$.empty_slots')::DOUBLE) AS INTEGER) END AS docks_available,
-         coalesce(TRY_CAST(json_extract_string(s, '$.extra.renting') AS DOUBLE) = 1, false) AS is_renting, coalesce(TRY_CAST(json_extract_string(s, '$.extra.returning') AS DOUBLE) = 1, false) AS is_returning,
+         coalesce(json_type(s, '$.extra.renting') NOT IN ('VARCHAR', 'BOOLEAN') AND TRY_CAST(json_extract_string(s, '$.extra.renting') AS DOUBLE) = 1, false) AS is_renting, coalesce(json_type(s, '$.extra.returning') NOT IN ('VARCHAR', 'BOOLEAN') AND TRY_CAST(json_extract_string(s, '$.extra.returning') AS DOUBLE) = 1, false) AS is_returning,
          floor(epoch_us(TRY_CAST(json_extract_string(s, '$.timestamp') AS TIMESTAMPTZ)) / 1000000)::BIGINT AS last_updated, json_extract_string(s, '$.id') AS station_id
   FROM (SELECT *, unnest(json_extract(j, '$.payload.network.stations[*]')) AS s
         FROM (SELECT topic, kafka_partition, kafka_offset, value,

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from dockline.functions.csvtext import csv_fields
 from dockline.functions.jsonvalues import parse_json
-from dockline.operators.decode import decode_flat_records
+from dockline.operators.decode import CITYBIKES_RECORD_ROUTES, RECORD, decode_flat_records, decode_messages
 from dockline.operators.probes import mart_records
 from dockline.plans.stations import info_versions, merge_info_history
 
@@ -50,3 +50,13 @@ def test_late_information_rebuilds_its_station(spark):
     full = info_versions(old.unionByName(late)).orderBy("valid_from").collect()
     assert merge_info_history(info_versions(old), late, old.unionByName(late)).orderBy("valid_from").collect() == full
     assert [(r.name, r.valid_from) for r in full] == [("A", 10), ("B", 15), ("A", 20)]
+
+
+def test_only_the_number_one_sets_a_citybikes_flag(spark):
+    flags = {"1": True, "1.0": True, '"1"': False, "true": False, "0": False, "null": False, "[1]": False, "2": False}
+    stations = [
+        f'{{"id": "s{i}", "timestamp": "2024-01-01T00:00:00Z", "extra": {{"renting": {flag}, "status": "OPEN"}}}}' for i, flag in enumerate(flags)
+    ]
+    message = f'{{"metadata": {{"producer_id": "p"}}, "payload": {{"network": {{"stations": [{", ".join(stations)}]}}}}}}'
+    rows = decode_messages(spark.createDataFrame([(message,)], "value string"), CITYBIKES_RECORD_ROUTES, RECORD).orderBy("station_id").collect()
+    assert [(r.is_renting, r.is_returning) for r in rows] == [(v, True) for v in flags.values()]
