@@ -10,6 +10,8 @@ compares every set only with the smallest one it shares a prefix element with. T
 round compares all pairs that are left between sets not yet connected, which loses no component.
 Most pairs just below the threshold fall to a sketch: a few words of bits in which every element
 of a set flips one. Two sketches differ in no more bits than the sets differ in elements.
+Shingles that many groups share are cut into blocks, and a task compares two blocks by sketches as
+long as the sets need, so that thousands of texts just below the threshold leave few pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +35,12 @@ COMMON = 32
 MOST_COMMON = 1_000_000
 #: 64-bit numbers in a sketch.
 SKETCH = 4
+#: Groups that share a shingle are compared in blocks when there are more than this.
+CROWD = 64
+#: Expected number of groups in a block.
+BLOCK = 1024
+#: Longest sketch in bits; it only decides how many pairs are left to the exact comparison.
+LONGEST_SKETCH = 1 << 15
 #: Largest number of ids that is broadcast to pick documents.
 BROADCAST_IDS = 2_000_000
 
@@ -57,9 +65,9 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def sketch(s: np.ndarray) -> np.ndarray:
-    """Bits that are 1 where an odd number of elements of ``s`` fall."""
-    odd = np.bincount((s & np.uint64(64 * SKETCH - 1)).astype(np.intp), minlength=64 * SKETCH) & 1
+def sketch(s: np.ndarray, width: int = 64 * SKETCH) -> np.ndarray:
+    """``width`` bits (a power of two) that are 1 where an odd number of elements of ``s`` fall."""
+    odd = np.bincount((s & np.uint64(width - 1)).astype(np.intp), minlength=width) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -77,9 +85,9 @@ def close_sketches(left: str, right: str, n: str, m: str, percent: int) -> Colum
 
 
 def group_sketches(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """The bits of ``close_sketches`` for each group of ``df`` (``sketch``)."""
+    """The bits of ``close_sketches`` for each group of ``df`` (``x``, ``sketch``), and the ``x`` of a group of one."""
     bits = [F.expr(f"bit_{how}(sketch[{k}])").alias(f"{name}_{word}{k}") for how, word in (("and", "all"), ("or", "any")) for k in range(SKETCH)]
-    return df.groupBy(*keys).agg(*bits)
+    return df.groupBy(*keys).agg(*bits, F.when(F.count("x") == 1, F.min("x")).alias(f"{name}_x"))
 
 
 def one_sketch(name: str) -> list[Column]:
@@ -170,6 +178,83 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width:
     return joined.where(similar("left", "right")).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
 
+def long_sketches(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``bits``: a sketch of at least two bits per shingle for the documents in ``ids`` (``x``)."""
+
+    def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for s in shingle_sets(batch["text"].tolist(), width):
+                found.append(sketch(s, min(max(64, 1 << (2 * len(s)).bit_length()), LONGEST_SKETCH)).tobytes())
+            yield pd.DataFrame({"id": batch["doc_id"], "bits": found})
+
+    texts = rows_in_pairs(docs.select("doc_id", "text"), "doc_id", ids.withColumn("y", F.col("x")))
+    return written(texts.mapInPandas(bits, "id long, bits binary").dropDuplicates(["id"]), "long-sketches")
+
+
+def folded(bits: list[bytes | None]) -> dict[int, np.ndarray]:
+    """For each length in ``bits``, in 64-bit words, all sketches of that length or more folded to it."""
+    longest = [np.frombuffer(b or b"", np.uint64) for b in bits]
+    found = {}
+    for words in {len(b) for b in longest if len(b)}:
+        found[words] = np.zeros((len(bits), words), np.uint64)
+        for row, b in zip(found[words], longest):
+            if len(b) >= words:
+                row[:] = np.bitwise_xor.reduce(b.reshape(-1, words), axis=0)
+    return found
+
+
+def close_in_blocks(f: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs of rows of two blocks, or of one with itself, that may have the similarity.
+
+    Rows are groups in one part: size ``n``, the bits of ``close_sketches`` and, for groups of one
+    set, its long sketch ``bits``.
+    """
+    n, part, block = (f[c].to_numpy(np.int64) for c in ("n", "part", "block"))
+    all_, any_ = (f[[f"left_{word}{k}" for k in range(SKETCH)]].to_numpy(np.int64).astype(np.uint64) for word in ("all", "any"))
+    long = folded(f["bits"].tolist())
+    words = np.array([len(b or b"") // 8 for b in f["bits"]])
+    second = np.flatnonzero(block == f["high"].iloc[0])
+    same = f["low"].iloc[0] == f["high"].iloc[0]
+    left, right = [], []
+    for i in np.flatnonzero(block == f["low"].iloc[0]):
+        j = second[second > i] if same else second
+        j = j[(part[j] != part[i]) & (100 * n[j] >= percent * n[i]) & (100 * n[i] >= percent * n[j])]
+        differ = np.bitwise_count((all_[i] & ~any_[j]) | (all_[j] & ~any_[i])).sum(axis=1, dtype=np.int64)
+        j = j[differ * (100 + percent) <= (n[i] + n[j]) * (100 - percent)]
+        shared = np.minimum(words[i], words[j])
+        differ = np.zeros(len(j), np.int64)
+        for length in np.unique(shared[shared > 0]).tolist():
+            at = shared == length
+            differ[at] = np.bitwise_count(long[length][i] ^ long[length][j[at]]).sum(axis=1, dtype=np.int64)
+        j = j[differ * (100 + percent) <= (n[i] + n[j]) * (100 - percent)]
+        left.append(np.where(part[j] > part[i], i, j))
+        right.append(np.where(part[j] > part[i], j, i))
+    a, b = (f[["g", "h", "part"]].iloc[np.concatenate([*rows, np.zeros(0, np.intp)]).astype(np.intp)] for rows in (left, right))
+    return pd.concat([a.reset_index(drop=True), b.reset_index(drop=True).set_axis(["g2", "h2", "part2"], axis=1)], axis=1)
+
+
+def crowded_pairs(docs: DataFrame, parts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of ``parts`` (with ``crowd``, how many share the shingle) that may have the similarity.
+
+    The rows of a shingle are dealt to blocks of about BLOCK, and each row goes to every pair of
+    blocks that has its own, so no task holds more than two blocks of a shingle at once.
+    """
+    parts = written(parts, "crowded-parts")
+    singles = parts.where("left_x is not null").select(F.col("left_x").alias("x")).distinct()
+    parts = parts.join(long_sketches(docs, singles, width), F.col("left_x") == F.col("id"), "left")
+    blocks = F.ceil(F.col("crowd") / BLOCK)
+    dealt = parts.withColumn("block", F.pmod(F.xxhash64("group", "part"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select(
+        "shingle", "group.*", "part", "n", "bits", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        *[f"left_{word}{k}" for word in ("all", "any") for k in range(SKETCH)],
+    )
+    found = dealt.groupBy("shingle", "low", "high").applyInPandas(
+        lambda f: close_in_blocks(f, percent), "g long, h long, part long, g2 long, h2 long, part2 long"
+    )
+    return found.select(F.struct("g", "h").alias("group"), "part", F.struct(F.col("g2").alias("g"), F.col("h2").alias("h")).alias("group2"), "part2")
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs`` (``doc_id``, ``text``).
 
@@ -204,12 +289,15 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     own = classes.select("x", "n", "sketch", group.alias("group")).join(known, "x", "left")
     own = written(own.select("x", "n", "sketch", "group", F.coalesce("component", "x").alias("part")), "set-parts")
     parts = members.join(own.drop("sketch"), "x").groupBy("shingle", "group", "part").agg(F.first("n").alias("n"))
-    mixed = parts.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("shingle")
+    mixed = parts.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("crowd"))
+    mixed = mixed.where("p < q").select("shingle", "crowd")
     parts = parts.join(mixed, "shingle").join(group_sketches(own, ["group", "part"], "left"), ["group", "part"])
     parts = written(parts, "group-parts")
     renamed = {"group": "group2", "part": "part2", "n": "m"} | {c: c.replace("left", "right") for c in parts.columns if c.startswith("left")}
-    paired = parts.join(parts.withColumnsRenamed(renamed), "shingle").where((F.col("part") < F.col("part2")) & near)
-    paired = written(paired.select("group", "part", "group2", "part2").distinct(), "group-pairs")
+    few = parts.where(F.col("crowd") <= CROWD).drop("crowd")
+    paired = few.join(few.withColumnsRenamed(renamed), "shingle").where((F.col("part") < F.col("part2")) & near)
+    paired = paired.select("group", "part", "group2", "part2").union(crowded_pairs(docs, parts.where(F.col("crowd") > CROWD), width, percent))
+    paired = written(paired.distinct(), "group-pairs")
 
     one = own.select("x", "n", "group", "part", *one_sketch("left"))
     other = one.withColumnsRenamed({"x": "y"} | {c: renamed[c] for c in one.columns if c in renamed})
