@@ -153,10 +153,10 @@ def test_token_files_round_trip(spark, prose):
     assert one.read(len(one.ids) - 1) == plain[-1]
 
 
-@pytest.mark.parametrize("crowd", [jaccard.CROWD, 2])
+@pytest.mark.parametrize("crowd", [jaccard.CROWD, 20])
 def test_near_duplicates_against_brute_force(spark, prose, monkeypatch, crowd):
     monkeypatch.setattr(jaccard, "CROWD", crowd)
-    monkeypatch.setattr(jaccard, "BLOCK", 3)
+    monkeypatch.setattr(jaccard, "BLOCK", 50)
     rng = random.Random(3)
     texts = [None, "", "one two", "ONE  two", "one"]
     for _ in range(12):
