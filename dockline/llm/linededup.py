@@ -21,12 +21,12 @@ def _name(tag: Column, first: Column, second: Column) -> Column:
 
 
 def _runs(text: Column, min_words: int) -> Column:
-    """For each line of ``text``, the shortest run from it that has ``min_words`` words.
+    """The runs of lines in ``text`` with ``min_words`` words that are shortest from their first line or up to their last.
 
     Structs of ``start`` and ``end`` (line numbers, end exclusive) and the run's ``name``. Lines
     without words are passed over; starts too close to the end of the text have no run.
     """
-    levels = min_words.bit_length() - 1  # a run has min_words lines at most, as each has a word
+    levels = max(min_words, 2).bit_length() - 1  # a run has min_words lines at most, as each has a word, or two
     lines = F.filter(
         F.transform(
             F.split(text, "\n", -1),
@@ -46,44 +46,50 @@ def _runs(text: Column, min_words: int) -> Column:
             lambda last: F.concat(names, F.array(F.transform(last, lambda x, i: _name(level, x, F.coalesce(F.get(last, i + half), x))))),
         )
 
-    def run(seq: Column, names: Column, line: Column, i: Column) -> Column:
-        length = F.aggregate(
+    def last_line(seq: Column, i: Column) -> Column:
+        """Position of the line that ends the shortest run from line ``i``; NULL without one."""
+        return F.aggregate(
             F.slice(seq, i + 1, F.lit(min_words)),
             F.struct(F.lit(0).alias("words"), F.lit(0).alias("n")),
             lambda s, x: F.when(s["words"] >= min_words, s).otherwise(F.struct((s["words"] + x["words"]).alias("words"), (s["n"] + 1).alias("n"))),
-            lambda s: F.when(s["words"] >= min_words, s["n"]),
+            lambda s: F.when(s["words"] >= min_words, i + s["n"] - 1),
         )
+
+    def run(seq: Column, names: Column, i: Column, last: Column) -> Column:
+        n = last - i + 1
         return let(
-            length,
-            lambda n: F.when(
-                n.isNotNull(),
-                let(
-                    F.floor(F.log2(n.cast("double")) + 1e-9).cast("int"),
-                    lambda k: F.struct(
-                        line["at"].alias("start"),
-                        (F.get(seq, i + n - 1)["at"] + 1).alias("end"),
-                        _name(n, F.get(F.get(names, k), i), F.get(F.get(names, k), i + n - F.pow(F.lit(2), k).cast("int"))).alias("name"),
-                    ),
-                ),
+            F.floor(F.log2(n.cast("double")) + 1e-9).cast("int"),
+            lambda k: F.struct(
+                F.get(seq, i)["at"].alias("start"),
+                (F.get(seq, last)["at"] + 1).alias("end"),
+                _name(n, F.get(F.get(names, k), i), F.get(F.get(names, k), last + 1 - F.pow(F.lit(2), k).cast("int"))).alias("name"),
             ),
         )
 
+    def runs(seq: Column, names: Column, lasts: Column) -> Column:
+        # A run up to a line before the one that ends the next start's run is too short without its first line.
+        # A line that is long enough alone is also named with the next, for the blank lines between them.
+        until = lambda last, i: F.greatest(last, F.coalesce(F.get(lasts, i + 1), F.size(seq)) - 1, F.least(i + 1, F.size(seq) - 1))
+        from_line = lambda last, i: F.when(last.isNotNull(), F.transform(F.sequence(last, until(last, i)), lambda end: run(seq, names, i, end)))
+        return F.flatten(F.filter(F.transform(lasts, from_line), lambda r: r.isNotNull()))
+
     named = lambda seq: F.aggregate(
-        F.sequence(F.lit(0), F.lit(levels - 1)) if levels else F.expr("cast(array() as array<int>)"),
+        F.sequence(F.lit(0), F.lit(levels - 1)),
         F.array(F.transform(seq, lambda line: line["name"])),
         double,
     )
-    every = let(lines, lambda seq: let(named(seq), lambda names: F.transform(seq, lambda line, i: run(seq, names, line, i))))
-    return F.filter(every, lambda r: r.isNotNull())
+    lasts = lambda seq: F.transform(seq, lambda _, i: last_line(seq, i))
+    return let(lines, lambda seq: let(named(seq), lambda names: let(lasts(seq), lambda ends: runs(seq, names, ends))))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Later copies of line runs in ``docs`` (``doc_id``, ``text``): one row per document with any.
 
     Returns ``doc_id``, ``text_hash`` and ``deleted``, the disjoint ranges of line numbers that the
-    copies cover. A maximal repeated run of ``min_words`` words or more is covered whole, because
-    each of its lines lies in a shorter run that qualifies. The earliest copy is the one with the
-    smallest ``doc_id``, then the smallest line. Rows equal in id and text count as one document.
+    copies cover. A maximal repeated run of ``min_words`` words or more is covered whole: each of
+    its lines starts a shortest run inside it or lies in the shortest run up to its last line, and
+    blank lines between two of its lines go with them. The earliest copy is the one with the smallest ``doc_id``, then the smallest line. Rows equal in id
+    and text count as one document.
     """
     text = F.coalesce("text", F.lit(""))
     runs = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.explode(_runs(text, min_words)).alias("run"))

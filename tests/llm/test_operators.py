@@ -74,7 +74,7 @@ def test_license_places_and_overlaps(spark):
 
 
 def test_line_runs_against_brute_force(spark, prose):
-    lines = [prose(3) for _ in range(12)]
+    lines = [prose(n) for n in (1, 1, 2, 2, 3, 3, 3, 4, 5, 7, 9)]
     rng = random.Random(2)
     texts = [None, "", "\n\n", *["\n".join(rng.choice([*lines, ""]) for _ in range(rng.randint(1, 12))) for _ in range(60)], "a\n" * 30, "a\n" * 30]
     seen, want = set(), []
@@ -89,12 +89,17 @@ def test_line_runs_against_brute_force(spark, prose):
                     if run in seen:
                         gone.update(range(full[a], full[b] + 1))
                     seen.add(run)
-                    break
         want.append((None if text is None else "\n".join(x for i, x in enumerate(own) if i not in gone), len(gone)))
     found = linededup.delete_repeated_runs(table(spark, texts), min_words=6).orderBy("doc_id").collect()
     assert [(r.text, r.deleted_lines_) for r in found] == want
 
 
+def test_a_copied_text_goes_to_its_last_line(spark, prose):
+    text = "\n".join(prose(n) for n in (10, 22, 93, 2))
+    found = linededup.delete_repeated_runs(table(spark, [text, text])).orderBy("doc_id").collect()
+    assert [(r.text, r.deleted_lines_) for r in found] == [(text, 0), ("", 4)]
+
+
 def test_guess_costs_follow_patterns():
     ranks = {w: i + 1 for i, w in enumerate(guesscost.COMMON_WORDS)}
     cost = lambda v: guesscost.guess_cost(v, ranks, 12)
