@@ -16,8 +16,6 @@ from dockline.llm.common import free_name, let, lower_ascii
 #: What separates words: ASCII characters other than letters and digits.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 NOT_SEPARATOR = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-#: Texts without any of these cues hold no license statement.
-CUE = rf"(?i)licen[cs]|spdx|copyleft|public{SEPARATOR}+domain|creative{SEPARATOR}+commons|all{SEPARATOR}+rights|(?<!{NOT_SEPARATOR})cc{SEPARATOR}*(?:by|0)"
 
 #: Exact phrases, each with its label.
 PHRASES = {
@@ -28,7 +26,8 @@ PHRASES = {
 
 #: Licenses: label, keyword that must stand in the text, pattern of the name.
 LICENSES = [
-    ("mit", "mit", "(?:mit|expat|mit x11)"),
+    ("mit", "mit", "(?:mit|mit x11)"),
+    ("mit", "expat", "expat"),
     ("mit-0", "mit", "(?:mit 0|mit no attribution)"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)? (?:2 0|2|v2|v2 0)"),
@@ -52,7 +51,8 @@ LICENSES = [
     ("agpl-3", "agpl", "(?:gnu )?agpl(?: version)? v?3(?: 0)?(?: only| or later)?"),
     ("agpl", "affero", "(?:gnu )?affero general public license"),
     ("gfdl", "documentation", "(?:gnu )?free documentation license(?: version)?(?: 1 [1-3])?"),
-    ("bsd-2", "bsd", "(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2", "bsd", "(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd)"),
+    ("bsd-2", "freebsd", "freebsd"),
     ("bsd-3", "bsd", "(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4", "bsd", "(?:bsd 4 clause|4 clause bsd|four clause bsd|original bsd)"),
     ("0bsd", "0bsd", "0bsd"),
@@ -135,6 +135,18 @@ def rules() -> list[tuple[int, str, str, float, str]]:
     return [(i, *r) for i, r in enumerate(sorted(named + notices, key=lambda r: -r[2]))]
 
 
+def cue() -> str:
+    """Pattern that finds a place in every text in which a phrase or a rule has one, before the text is reduced to words.
+
+    It is made from the phrases and rules themselves, with any word in the place of a license's name.
+    Of sentences that begin with the name only the last word is looked for, so that most words fail at once.
+    """
+    sentences = [s.split(" ")[-1] if s.startswith("{}") else s.format("[^ ]+") for _, s in SENTENCES]
+    patterns = [*PHRASES, *sentences, *[n[-1] for n in NOTICES]]
+    raw = "|".join(patterns).replace("[^ ]", NOT_SEPARATOR).replace(" ", f"{SEPARATOR}+")
+    return f"(?i)(?<!{NOT_SEPARATOR})(?:{raw})(?!{NOT_SEPARATOR})"
+
+
 def find(words: Column, pattern: Column | str) -> Column:
     """Places of ``pattern`` in blank-joined ``words``: structs of first word and word after the last."""
     whole = F.concat(F.lit("(?<![^ ])(?:"), F.lit(pattern) if isinstance(pattern, str) else pattern, F.lit(")(?![^ ])"))
@@ -193,14 +205,14 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     Fields: ``n_words``; ``phrases``, the places of the exact phrases (label, start, end, in
     words from 0, end exclusive); ``found``, the detections of the rules that remain (label,
     start, minus_end, priority, sure). NULL and empty texts have no words and no places. Texts
-    without a license cue are only counted.
+    in which no phrase or rule can have a place are only counted.
     """
     words = F.trim(F.regexp_replace(lower_ascii(F.col(text)), f"{SEPARATOR}+", " "))
     labelled = lambda w, phrase, label: F.transform(
         find(w, phrase), lambda at: F.struct(F.lit(label).alias("label"), at["start"].alias("start"), at["end"].alias("end"))
     )
     phrases = lambda w: F.flatten(F.array(*[labelled(w, phrase, label) for phrase, label in PHRASES.items()]))
-    scan = F.when(F.col(text).rlike(CUE), let(words, lambda w: F.struct(phrases(w).alias("phrases"), detections(w).alias("found"))))
+    scan = F.when(F.col(text).rlike(cue()), let(words, lambda w: F.struct(phrases(w).alias("phrases"), detections(w).alias("found"))))
     n_words = F.coalesce(F.regexp_count(text, F.lit(f"{NOT_SEPARATOR}+")), F.lit(0)).cast("long")
     # An array of one is unpacked by a generator, so the scan runs once however many fields are read.
     docs, name = docs.drop("license_scan_"), free_name(docs, "scan_")

@@ -73,6 +73,29 @@ def test_license_places_and_overlaps(spark):
     assert len(rows[5].phrases) == 400 and {d.label for d in rows[5].found} == {"apache-2"}
 
 
+def wordings(pattern):
+    """Texts that ``pattern`` matches: each choice of each group once, optional parts left out elsewhere."""
+    pattern = re.sub(r"\(\?: \[\^ \]\+\)\{0,4\}\?|(?<=\w)\?(?= ?\w)", "", pattern)
+    pattern = re.sub(r"\[(\w)[^]]*\]", r"\1", pattern)
+    group = re.compile(r"\(\?:([^()]*)\)(\??)")
+    shortest = lambda p: group.sub(lambda m: "" if m[2] else m[1].split("|")[0], p)
+    found = {shortest(pattern)}
+    for m in group.finditer(pattern):
+        found |= {shortest(pattern[: m.start()]) + choice + shortest(pattern[m.end() :]) for choice in m[1].split("|")}
+    return found
+
+
+def test_each_license_rule_finds_a_text_that_holds_nothing_else(spark):
+    names = {name: wordings(name) for _, _, name in licenses.LICENSES}
+    texts = {w for notice in licenses.NOTICES for w in wordings(notice[-1])}
+    for _, sentence in licenses.SENTENCES:
+        first, *others = sorted(wordings(sentence.format("NAME")))
+        texts |= {first.replace("NAME", w) for name in names.values() for w in name} | {o.replace("NAME", "gpl") for o in others}
+    texts |= {"Released under the GPL v3", "distributed under GPLv2", "shared under Expat", "(provided under: FreeBSD)"}
+    rows = licenses.scan_licenses(table(spark, sorted(texts)).repartition(4)).select("text", "license_scan_").collect()
+    assert [r.text for r in rows if [d.start for d in r.license_scan_.found] != [0]] == []
+
+
 def test_line_runs_against_brute_force(spark, prose):
     lines = [prose(n) for n in (1, 1, 2, 2, 3, 3, 3, 4, 5, 7, 9)]
     rng = random.Random(2)
