@@ -29,8 +29,8 @@ SCHEMA = "n_assign long, n_access long, n_hex long, n_credential long, spans arr
 def find_secrets(text: str, ranks: dict[str, int], longest: int, min_cost: float) -> list[tuple[str, int, int]]:
     """Secrets in ``text`` as (kind, start, end), in code points, end exclusive.
 
-    Values of the kind ``credential`` cost 10^``min_cost`` guesses or more and lie outside the
-    other spans.
+    Values of the kind ``credential`` cost 10^``min_cost`` guesses or more, and no span of another
+    kind covers all of one.
     """
     known = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     known += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)]
@@ -40,10 +40,10 @@ def find_secrets(text: str, ranks: dict[str, int], longest: int, min_cost: float
     found = known
     for m in CREDENTIAL.finditer(text):
         start, end = m.span(1)
-        while at < len(inside) and inside[at][0] < end:
+        while at < len(inside) and inside[at][0] <= start:
             reach = max(reach, inside[at][1])
             at += 1
-        if start >= reach and guess_cost(text[start:end], ranks, longest) >= min_cost:
+        if end > reach and guess_cost(text[start:end], ranks, longest) >= min_cost:
             found.append(("credential", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -142,6 +142,17 @@ def test_secrets_of_each_kind(spark):
     assert spans[2] == [("hex", 0, 24)] and spans[3:] == [[], [], []]
 
 
+def credentials(text):
+    ranks = {w: i + 1 for i, w in enumerate(guesscost.COMMON_WORDS)}
+    return [text[a:b] for kind, a, b in secrets.find_secrets(text, ranks, 12, 9.0) if kind == "credential"]
+
+
+def test_credentials_that_another_span_covers_in_part():
+    # The passwords are made up for the test.
+    assert credentials('password = "Summer#9$kQ2!vLm"') == ["Summer#9$kQ2!vLm"]
+    assert credentials('password = "x9kQ2vLmZp7w"') == []
+
+
 def test_language_network_on_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"x": ["the", "ing", "and", "ou"], "y": ["sch", "keit", "ung", "ü"], "z": ["ción", "que", "los", "ñ"]}
