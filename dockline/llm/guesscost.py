@@ -60,7 +60,12 @@ def _char_cost(c: str) -> float:
 
 
 def guess_cost(value: str, ranks: dict[str, int], longest: int) -> float:
-    """Logarithm (base 10) of the guesses that the cheapest segmentation of ``value`` needs.
+    """Logarithm (base 10) of the guesses that the cheapest segmentation of ``value`` needs."""
+    return guess_costs(value, ranks, longest)[-1]
+
+
+def guess_costs(value: str, ranks: dict[str, int], longest: int) -> list[float]:
+    """What ``guess_cost`` gives for the first 0, 1, 2, ... characters of ``value``, up to all.
 
     ``ranks`` gives each known word its rank, ``longest`` is their greatest length. Time and
     memory grow with the length of ``value``. An empty value costs nothing.
@@ -111,4 +116,4 @@ def guess_cost(value: str, ranks: dict[str, int], longest: int) -> float:
             if best[walk_start] + price < cost:
                 cost, ends_brute = best[walk_start] + price, False
         best[i], brute[i] = cost, ends_brute
-    return best[n]
+    return best

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from dockline.llm.guesscost import COMMON_WORDS, guess_cost
+from dockline.llm.guesscost import COMMON_WORDS, guess_costs
 
 #: Kinds of known form, in the order in which equal starts are listed.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -16,12 +16,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "credential")
 
-#: A value beside a word that announces a credential.
+#: A word that announces a credential, up to the value beside it. The value may itself be such a word.
 CREDENTIAL = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth|api[ _-]?key|(?:access|private|client|account)[ _-]?key|pin|login)"""
-    r"""["'\]]{0,2}\s{0,4}(?::=|=>|[:=]|\x20is\x20)\s{0,4}["'`]?([^\s"'`<>,;]{6,})""",
+    r"""["'\]]{0,2}\s{0,4}(?::=|=>|[:=]|\x20is\x20)\s{0,4}["'`]?(?=[^\s"'`<>,;]{6})""",
     re.I | re.A,
 )
+VALUE = re.compile(r"""[^\s"'`<>,;]+""", re.A)
 
 SCHEMA = "n_assign long, n_access long, n_hex long, n_credential long, spans array<struct<kind:string,start:int,end:int>>"
 
@@ -30,20 +31,28 @@ def find_secrets(text: str, ranks: dict[str, int], longest: int, min_cost: float
     """Secrets in ``text`` as (kind, start, end), in code points, end exclusive.
 
     Values of the kind ``credential`` cost 10^``min_cost`` guesses or more, and no span of another
-    kind covers all of one.
+    kind covers all of one. Of values inside each other the longest stays.
     """
     known = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     known += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)]
     known += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
     inside = sorted((start, end) for _, start, end in known)
-    at, reach = 0, 0
+    at, reach, end, taken, scored = 0, 0, 0, False, ""
     found = known
     for m in CREDENTIAL.finditer(text):
-        start, end = m.span(1)
+        start = m.end()
+        if start >= end:  # values that start inside this one end with it
+            end, taken, scored = VALUE.match(text, start).end(), False, ""
         while at < len(inside) and inside[at][0] <= start:
             reach = max(reach, inside[at][1])
             at += 1
-        if end > reach and guess_cost(text[start:end], ranks, longest) >= min_cost:
+        if taken or end <= reach:
+            continue
+        value = text[start:end]
+        if not scored.startswith(value):  # in a repeated text the costs are known
+            scored, costs = value, guess_costs(value, ranks, longest)
+        taken = costs[len(value)] >= min_cost
+        if taken:
             found.append(("credential", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -153,6 +153,14 @@ def test_credentials_that_another_span_covers_in_part():
     assert credentials('password = "x9kQ2vLmZp7w"') == []
 
 
+def test_credentials_below_another_credential_word():
+    # The passwords are made up for the test.
+    for word in ("credentials", "auth", "login", "secret"):
+        assert credentials(f"{word}:\n  password: x9$Kq2!vLmZp\n") == ["x9$Kq2!vLmZp"]
+    assert credentials("token=password=x9$Kq2!vLmZp") == ["password=x9$Kq2!vLmZp"]
+    assert credentials("login=" * 5000) == []
+
+
 def test_language_network_on_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"x": ["the", "ing", "and", "ou"], "y": ["sch", "keit", "ung", "ü"], "z": ["ción", "que", "los", "ñ"]}
