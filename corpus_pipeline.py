@@ -18,9 +18,14 @@ SHARDS = 24
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; those without text or without a letter go."""
-    predict = langid.language_of(langid.language_model(docs, F.lit(True)))
-    return docs.where(predict("text")["lang"] != "und")
+    """Documents in a known language; those without text or without a letter go.
+
+    Without labelled texts to learn from, every document with a letter stays.
+    """
+    net = langid.language_model(docs, F.lit(True))
+    if net is None:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return docs.where(langid.language_of(net)("text")["lang"] != "und")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dockline.llm import decontamination, embeddings, guesscost, jaccard, langid, licenses, linededup, mixing, secrets, sharding, tokenfiles
 from dockline.llm.common import word_count
 from dockline.llm.components import connected_components
@@ -174,6 +175,12 @@ def test_language_network_on_held_out_texts(spark):
     assert langid.language_model(docs.limit(0), F.lit(True)) is None and langid.classify(["a"], None) == [("und", 0.0)]
 
 
+def test_documents_without_labels_stay_when_they_have_a_letter(spark):
+    docs = table(spark, ["two words", "é 1", None, "", "12 %"])
+    kept = corpus_pipeline.keep_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1] and kept.columns == docs.columns
+
+
 def test_reordered_benchmark_passages_are_found(spark, prose):
     item, other = prose(40), prose(30)
     words = item.split()
