@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.llm import decontamination, embeddings, jaccard, langid, licenses, linededup, mixing, secrets, sharding, tokenfiles
-from dockline.llm.common import word_count
+from dockline.llm import centroids, decontamination, embeddings, jaccard, langid, licenses, linededup, mixing, search, secrets, sharding, tokenfiles, whitening
+from dockline.llm.common import word_count, written
+from dockline.llm.vectors import common_width, whole_vectors
 from dockline.session import new_output_dir
 from dockline.sources.tables import read_table
 
@@ -113,3 +115,45 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with equal labels and a cosine of 0.98 or more; one of each group is kept."""
     links = embeddings.link_vectors(read_table(spark, folder, "embeddings"))
     return links.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every 50th id."""
+    return search.top_matches(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, with the spread of each and a digest of its centroid."""
+    assigned, centres = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    assigned = written(assigned, "clusters")
+    spread = {r["cluster"]: r["spread"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centres]
+    of_cluster = lambda values, kind: F.element_at(F.lit(values).cast(f"array<{kind}>"), F.col("cluster") + 1)
+    return assigned.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster([spread.get(c, 0) for c in range(len(centres))], "long").alias("cluster_inertia"),
+        F.lit(sum(spread.values())).cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings on their 32 main axes with unit variance, one row per vector and axis."""
+    vectors = read_table(spark, folder, "embeddings")
+    rows = whole_vectors(vectors, 64, common_width(vectors), offset=1_000_000)
+    found = whitening.fit_whitening(rows)
+    if found is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    whitened = whitening.whiten_vectors(rows, found).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return whitened.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(found.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(found.explained.tolist()), F.col("at") + 1).alias("explained"),
+        F.lit(whitening.identity_error(rows, found)).alias("identity_error"),
+    )
