@@ -24,17 +24,18 @@ def flag_equals_one(value: Column) -> Column:
 def parse_json(value: Column, schema: str | StructType) -> Column:
     """``value`` read as one JSON object of ``schema``; NULL unless the whole text is valid JSON.
 
-    Single quotes and NaN are not JSON. The text is read as the only element of an array, so
-    anything that follows the object makes it invalid.
+    Single quotes and NaN are not JSON. The text is read as the first of two elements of an array
+    whose second one is a marker, so that anything behind the object makes it invalid.
     """
     kind = schema if isinstance(schema, str) else schema.simpleString()
-    kind = kind if kind.lower().startswith("struct<") else f"struct<{kind}>"
+    kind = kind[7:-1] if kind.lower().startswith("struct<") else kind
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{kind}>", options)
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit(',{"end_":true}]')), f"array<struct<{kind}, end_: BOOLEAN>>", options)
+    whole = lambda e: F.when((F.size(e) == 2) & F.get(e, F.lit(1))["end_"], F.get(e, F.lit(0)))
     # The inner function reads the parsed array twice without parsing twice.
-    return F.element_at(F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0)))), 1)
+    return F.element_at(F.transform(F.array(elements), whole), 1)
 
 
-def json_text(value: Column, name: str, parsed: Column) -> Column:
-    """``parsed``, the field ``name`` of the flat JSON object ``value``, if it was sent as text."""
-    return F.when(value.rlike(f'"{name}"\\s*:\\s*"'), parsed)
+def json_text(value: Column) -> Column:
+    """The text in ``value``, a field read as VARIANT; NULL when it was sent as anything but text."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

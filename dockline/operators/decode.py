@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from dockline.functions.jsonvalues import count_to_int, flag_equals_one, json_text, parse_json
 from dockline.functions.timeparse import iso_instant_seconds
@@ -387,10 +388,11 @@ def decode_flat_records(records: DataFrame, value_col: str = "value", keep: list
     # The parse feeds a one-row generator, so filters on decoded fields stay above it and
     # never re-parse the message.
     value = F.col(value_col)
-    typed = lambda r: F.struct(
-        *[(json_text(value, c, r[c]) if c in ("station_id", "name") else r[c]).alias(c) for c in RECORD_COLUMNS]
-    )
-    parsed = F.explode(F.transform(F.array(parse_json(value, STATION_RECORD)), typed))
+    # A parser asked for text would turn numbers into it, so text fields are read with their type.
+    texts = [f.name for f in STATION_RECORD if isinstance(f.dataType, StringType)]
+    schema = ", ".join(f"{f.name}: {'VARIANT' if f.name in texts else f.dataType.simpleString()}" for f in STATION_RECORD)
+    typed = lambda r: F.struct(*[(json_text(r[c]) if c in texts else r[c]).alias(c) for c in RECORD_COLUMNS])
+    parsed = F.explode(F.transform(F.array(parse_json(value, schema)), typed))
     staged = records.select(*keep, parsed.alias("_r"))
     return staged.select(*keep, *[F.col("_r")[c].alias(c) for c in RECORD_COLUMNS])
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.functions.jsonvalues import parse_json
+from dockline.functions.jsonvalues import json_text, parse_json
 from dockline.operators import decode as d
 from dockline.operators.rows import keep_where
 from dockline.plans import common
 from dockline.schemas import CITYBIKES_TOPICS, GBFS_INFORMATION_TOPIC, GBFS_STATUS_TOPIC
 from dockline.sources.tables import read_table
 
-# Envelope metadata with the payload kept only as "is it an object".
+# Envelope metadata with the payload kept only as "is it an object"; text fields keep their JSON type.
 ENVELOPE_METADATA = (
-    "metadata STRUCT<producer_id: STRING, size: BIGINT, message_id: STRING, ingestion_time: BIGINT>, "
+    "metadata STRUCT<producer_id: VARIANT, size: BIGINT, message_id: VARIANT, ingestion_time: BIGINT>, "
     "payload STRUCT<>"
 )
 # Envelope with both station arrays reduced to element text, for counting.
@@ -48,7 +48,7 @@ def envelope_metadata(spark: SparkSession, folder: str) -> DataFrame:
     meta = parsed["metadata"]
 
     def field(name: str) -> F.Column:
-        return F.when(ok, meta[name])
+        return F.when(ok, json_text(meta[name]) if name in ("producer_id", "message_id") else meta[name])
 
     return msgs.select(
         "topic",

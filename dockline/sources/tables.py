@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockline.session import new_output_dir
+
 #: Largest input that is dealt anew to use every core.
 SPREAD_BYTES = 1 << 30
 
@@ -38,3 +40,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, for results that several steps read."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
