@@ -15,34 +15,48 @@ from dockline.llm.common import free_name, word_count, written
 from dockline.sources.tables import read_table
 
 SHARDS = 24
+#: A text is in a language whose probability is at least this many times that of a blind guess.
+CLEARER_THAN_CHANCE = 1.5
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; those without text or without a letter go.
+    """Documents in a known language.
 
-    Without labelled texts to learn from, every document with a letter stays.
+    Those without text or without a letter go, and those that the network finds little more likely in
+    any one language than by chance. Without labelled texts to learn from, every document with
+    a letter stays. Rows are judged one by one, so repeated rows stay or go together.
     """
     net = langid.language_model(docs, F.lit(True))
     if net is None:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    return docs.where(langid.language_of(net)("text")["lang"] != "und")
+    found = langid.language_of(net)("text")
+    return docs.where(found["score"] >= min(1.0, CLEARER_THAN_CHANCE / len(net.languages)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    groups = jaccard.near_duplicates(docs, width=5, percent=80)
+    """One document, the first, of each group of near copies; of repeated rows one, too.
+
+    Documents without words, NULL texts included, are near copies of nothing and stay.
+    """
+    key = free_name(docs, "row")
+    keyed = written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = jaccard.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), width=5, percent=80)
     copies = written(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("copy_")), "near-copies")
-    return docs.join(copies, docs["doc_id"] == copies["copy_"], "left_anti")
+    return keyed.join(copies, keyed[key] == copies["copy_"], "left_anti").drop(key)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold less than half of every benchmark item."""
+    """Documents that hold less than half of every benchmark item; empty and NULL texts hold none."""
     items = decontamination.find_items(docs["text"], read_table(spark, folder, "benchmark"))
     return docs.where(F.size(items) == 0)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of their sources takes them, from not at all to twice."""
+    """Documents as often as the mix of their sources takes them, from not at all to twice.
+
+    NULL is a source of its own. Documents without words, NULL texts included, stay once or twice where
+    their whole source does, and go where only a part of it is taken.
+    """
     size, quality = free_name(docs, "size"), free_name(docs, "quality")
     sized = docs.withColumn(size, word_count(docs["text"]))
     mixed = mixing.mix(sized.withColumn(quality, mixing.text_quality(sized["text"], sized[size])), size, quality)
@@ -51,7 +65,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the shard and the slot at which a training run reads them."""
+    """Documents with the shard and the slot at which a training run reads them.
+
+    Every row gets a slot of its own, those with NULLs and repeated rows included.
+    """
     return sharding.shuffle_into_shards(docs, ["doc_id"], SHARDS, order=["text"])
 
 
