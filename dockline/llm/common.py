@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockline.session import new_output_dir
 
+#: Characters of text that functions in Python work on at once, about.
+TEXT_RUN = 1 << 18
 #: White space as the corpus jobs read it: blank, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,3 +61,14 @@ def chunks(texts: list, limit: int) -> Iterator[list[int]]:
             run, size = [], 0
     if run:
         yield run
+
+
+def freed(batches: Iterator) -> Iterator:
+    """``batches``, with the memory of each given back after it.
+
+    Python workers live on for later stages, and would keep what their largest batch took.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()

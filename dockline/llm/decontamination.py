@@ -1,14 +1,14 @@
 """Finding benchmark items in documents by greedy string tiling.
 
-Windows of five words that a document shares with a benchmark item are seeds. Seeds in a row
-form matches; the longest match whose words are free on both sides is marked as a tile, again
-and again. The share of an item's words under tiles tells how much of it the document holds,
-in whatever order its parts stand.
+Windows of five words that a document shares with a benchmark item are seeds. They are found by a join,
+so neither side has to fit anywhere; a bitmap of fixed size keeps most windows of clean documents out
+of it. Of each document and item that share enough seeds, the longest common run of free words is
+marked as a tile, again and again, by running Karp-Rabin hashes. The share of an item's words
+under tiles tells how much of it the document holds, in whatever order its parts stand.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,114 +16,125 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockline.llm.common import chunks
-from dockline.llm.wordhash import PUNCTUATION, run_hashes, word_hashes
+from dockline.llm.common import TEXT_RUN, chunks, freed, written
+from dockline.llm.wordhash import PUNCTUATION, rolling_hashes, run_hashes, word_hashes
 
 #: Shortest tile, in words.
 MIN_TILE = 5
-#: Benchmark items that one pass over the documents holds in memory.
-BLOCK_ITEMS = 50_000
-
-
-def tile(doc_at: np.ndarray, item_at: np.ndarray, item_words: int, min_tile: int = MIN_TILE) -> int:
-    """Words of an item that tiles cover, given the places of all shared seeds in both texts."""
-    order = np.lexsort((item_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    breaks = np.flatnonzero((np.diff(doc_at - item_at) != 0) | (np.diff(item_at) != 1)) + 1
-    firsts, ends = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(doc_at)]])
-    matches = [(-(e - f + min_tile - 1), int(doc_at[f]), int(item_at[f])) for f, e in zip(firsts.tolist(), ends.tolist())]
-    heapq.heapify(matches)
-    in_item, in_doc = np.zeros(item_words, bool), set()
-    while matches and not in_item.all():
-        length, doc, item = heapq.heappop(matches)
-        free = [not in_item[item + k] and doc + k not in in_doc for k in range(-length)]
-        if all(free):
-            in_item[item : item - length] = True
-            in_doc.update(range(doc, doc - length))
-            continue
-        start = None
-        for k, ok in enumerate([*free, False]):  # what is left of a match that tiles overlap
-            if ok and start is None:
-                start = k
-            elif not ok and start is not None:
-                if k - start >= min_tile:
-                    heapq.heappush(matches, (start - k, doc + start, item + start))
-                start = None
-    return int(in_item.sum())
-
-
-class SeedIndex:
-    """All seeds of a block of benchmark items, for looking up the windows of documents."""
-
-    def __init__(self, items: list[tuple[int, str | None]]):
-        words, begins = word_hashes([text for _, text in items], PUNCTUATION)
-        self.ids = [i for i, _ in items]
-        self.sizes = np.diff(begins)
-        seeds = run_hashes(words, MIN_TILE)
-        item = np.searchsorted(begins, np.arange(len(seeds)), "right") - 1
-        whole = np.arange(len(seeds)) + MIN_TILE <= begins[item + 1]
-        order = np.flatnonzero(whole)[np.argsort(seeds[whole], kind="stable")]
-        self.seeds, self.item, self.place = seeds[order], item[order], order - begins[item[order]]
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.seeds & np.uint64((1 << 20) - 1)] = True
-
-    def covered(self, texts: list[str | None], min_share: float) -> list[list[tuple[int, float]]]:
-        """For each text, the items of which it holds ``min_share`` or more, with the share."""
-        found: list[list[tuple[int, float]]] = [[] for _ in texts]
-        if not len(self.seeds):
-            return found
-        words, begins = word_hashes(texts, PUNCTUATION)
-        windows = run_hashes(words, MIN_TILE)
-        at = np.flatnonzero(self.maybe[windows & np.uint64((1 << 20) - 1)])
-        low, high = (np.searchsorted(self.seeds, windows[at], side) for side in ("left", "right"))
-        owner = np.searchsorted(begins, at, "right") - 1
-        real = (high > low) & (at + MIN_TILE <= begins[owner + 1])
-        at, low, count, owner = at[real], low[real], (high - low)[real], owner[real]
-        # One row for each pair of equal windows.
-        seed = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum()) if len(count) else np.zeros(0, int)
-        at, owner = np.repeat(at, count), np.repeat(owner, count)
-        item, place = self.item[seed], self.place[seed]
-        order = np.lexsort((item, owner))
-        edges = np.flatnonzero((np.diff(owner[order]) != 0) | (np.diff(item[order]) != 0)) + 1
-        for part in np.split(order, edges) if len(order) else []:
-            i, doc = item[part[0]], owner[part[0]]
-            # No tiling can cover more than the words under seeds.
-            reached = np.zeros(self.sizes[i] + 1, int)
-            np.add.at(reached, np.unique(place[part]), 1)
-            bound = np.convolve(reached, np.ones(MIN_TILE, int))[: self.sizes[i]].astype(bool).sum()
-            if bound >= min_share * self.sizes[i]:
-                share = tile(at[part] - begins[doc], place[part], int(self.sizes[i])) / int(self.sizes[i])
-                if share >= min_share:
-                    found[doc].append((self.ids[i], share))
-        return found
-
-
-def find_items(text: Column, benchmark: DataFrame, min_share: float = 0.5) -> Column:
-    """A column with the items of ``benchmark`` (``item_id``, ``text``) that ``text`` holds.
-
-    Each is a struct of ``item_id`` and ``share``, the covered part of the item's words, at least
-    ``min_share``. Words are runs of letters and digits, in lower case. NULL and empty texts hold
-    nothing; items below five words cannot be told from common phrases and are never found.
-    The benchmark is read in blocks of about BLOCK_ITEMS items, each one pass over the texts.
+#: Bits of the bitmap; with very many seeds it lets more windows into the join, but loses none.
+BITMAP = 1 << 24
+#: Between the places of two seeds that don't follow each other.
+GAP = -(1 << 40)
+
+
+def tile(places: np.ndarray, seeds: np.ndarray, item: np.ndarray, min_tile: int = MIN_TILE) -> int:
+    """Words of an item that tiles cover.
+
+    ``item`` has the item's seeds in order, and ``seeds`` those that stand at ``places`` in a document. Of equally
+    long tiles the one that comes first in the document and then in the item is marked.
+    """
+    order = np.argsort(places, kind="stable")
+    breaks = np.flatnonzero(np.diff(places[order]) > 1) + 1
+    at = [np.insert(places[order], breaks, GAP), np.arange(len(item))]
+    hashes = [np.insert(seeds[order], breaks, 0).view(np.uint64), item.view(np.uint64)]
+    free = [at[0] >= 0, np.ones(len(item), bool)]
+
+    def common(length: int) -> tuple[int, int] | None:
+        """Where the first common run of ``length`` free seeds starts on both sides."""
+        runs = []
+        for h, f in zip(hashes, free):
+            filled = np.concatenate([[0], np.cumsum(f)])
+            whole = np.flatnonzero(filled[length:] - filled[:-length] == length) if length <= len(h) else np.zeros(0, int)
+            runs.append((whole, rolling_hashes(h, length)[whole] if len(whole) else np.zeros(0, np.uint64)))
+        (doc_at, doc), (item_at, own) = runs
+        first = np.flatnonzero(np.isin(doc, own))
+        return (doc_at[first[0]], item_at[np.flatnonzero(own == doc[first[0]])[0]]) if len(first) else None
+
+    covered, longest = 0, len(item)
+    while longest:
+        length, start = 0, None
+        while length < longest:  # a common run of some length holds shorter ones
+            middle = (length + longest + 1) // 2
+            found = common(middle)
+            length, longest, start = (middle, longest, found) if found else (length, middle - 1, start)
+        if start is None:
+            break
+        words = length + min_tile - 1
+        covered += words
+        for a, f, s in zip(at, free, start):
+            f[(a > a[s] - min_tile) & (a < a[s] + words)] = False
+    return covered
+
+
+def text_key(text: Column) -> list[Column]:
+    """``a`` and ``b``, a 128-bit digest of ``text``; NULL counts as empty."""
+    whole = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(whole).alias("a"), F.xxhash64(F.lit(1), whole).alias("b")]
+
+
+def _seeds(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The hashes of all windows of each text, in order."""
+    for run in chunks([t or "" for t in texts], TEXT_RUN):
+        words, begins = word_hashes([texts[i] for i in run], PUNCTUATION)
+        windows = run_hashes(words, MIN_TILE).view(np.int64)
+        for first, last in zip(begins[:-1].tolist(), begins[1:].tolist()):
+            yield windows[first : max(first, last - MIN_TILE + 1)]
+
+
+def item_seeds(benchmark: DataFrame) -> DataFrame:
+    """``item``, ``item_id`` and the ``seeds`` of each different row of ``benchmark`` with five words or more."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in freed(batches):
+            yield batch[["item", "item_id"]].assign(seeds=list(_seeds(batch["text"].tolist())))
+
+    rows = benchmark.select(F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("long").alias("item_id"), "text").dropDuplicates(["item"])
+    return written(rows.mapInPandas(cut, "item long, item_id long, seeds array<long>").where(F.size("seeds") > 0), "item-seeds")
+
+
+def bitmap(seeds: DataFrame) -> np.ndarray:
+    """BITMAP booleans, true where the last bits of a ``seed`` point."""
+    bit = F.pmod(F.col("seed"), F.lit(BITMAP))
+    numbers = seeds.groupBy(F.floor(bit / 64).alias("at")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(seed, 64) as int)))").alias("bits")).toPandas()
+    words = np.zeros(BITMAP // 64, np.int64)
+    words[numbers["at"].to_numpy(np.int64)] = numbers["bits"]
+    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
+
+
+def held_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The items of ``benchmark`` (``item_id``, ``text``) that each different text of ``docs`` (``text``) holds.
+
+    One row per text that holds any: its ``text_key`` and ``items``, structs of ``item_id`` and ``share``, the
+    covered part of the item's words, at least ``min_share``. Words are runs of letters and digits, in lower
+    case. NULL and empty texts hold nothing; items below five words cannot be told from common
+    phrases and are never found. Equal texts count once, and so do equal items.
     """
-    blocks = -(-benchmark.count() // BLOCK_ITEMS)
-    found = []
-    for block in range(blocks):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        items = [(r["item_id"], r["text"]) for r in part.select("item_id", "text").distinct().collect()]
-        found.append(_finder(items, min_share)(text))
-    return F.concat(*found) if found else F.expr("cast(array() as array<struct<item_id:long,share:double>>)")
-
-
-def _finder(items: list[tuple[int, str | None]], min_share: float):
-    @F.pandas_udf("array<struct<item_id:long,share:double>>")
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = SeedIndex(items)
-        for batch in batches:
-            texts = batch.fillna("").tolist()
-            rows = []
-            for run in chunks(texts, 1 << 20):
-                rows += index.covered([texts[i] for i in run], min_share)
-            yield pd.Series([[{"item_id": i, "share": s} for i, s in row] for row in rows], dtype=object)
-
-    return find
+    items = item_seeds(benchmark)
+    seeds = written(items.select("item", F.explode("seeds").alias("seed")).distinct(), "seeds")
+    maybe = np.packbits(bitmap(seeds))
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = np.unpackbits(maybe).astype(bool)
+        for batch in freed(batches):
+            found = []
+            for a, b, windows in zip(batch["a"], batch["b"], _seeds(batch["text"].tolist())):
+                at = np.flatnonzero(known[windows & (BITMAP - 1)])
+                if len(at):
+                    found.append(pd.DataFrame({"a": a, "b": b, "at": at, "seed": windows[at]}))
+            if found:
+                yield pd.concat(found)
+
+    hits = docs.select(*text_key(docs["text"]), docs["text"].alias("text")).mapInPandas(look_up, "a long, b long, at long, seed long")
+    pairs = hits.distinct().join(seeds, "seed").groupBy("a", "b", "item").agg(F.collect_list(F.struct("at", "seed")).alias("hits"))
+    pairs = pairs.join(items, "item")
+    words = F.size("seeds") + MIN_TILE - 1
+    pairs = pairs.where(F.size(F.array_distinct("hits.seed")) * MIN_TILE >= words * min_share)
+
+    @F.pandas_udf("long")
+    def covered(places: pd.Series, found: pd.Series, own: pd.Series) -> pd.Series:
+        return pd.Series([tile(np.array(p), np.array(s), np.array(i)) for p, s, i in zip(places, found, own)], dtype="int64")
+
+    shares = pairs.select("a", "b", "item_id", (covered("hits.at", "hits.seed", "seeds") / words).alias("share"))
+    # A generator of one keeps the filter from tiling again.
+    shares = shares.select("a", "b", F.explode(F.array(F.struct("item_id", "share"))).alias("held")).where(F.col("held.share") >= min_share)
+    return written(shares.groupBy("a", "b").agg(F.array_sort(F.collect_list("held")).alias("items")), "held-items")

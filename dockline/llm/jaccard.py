@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockline.llm.common import chunks, written
+from dockline.llm.common import TEXT_RUN, chunks, freed, written
 from dockline.llm.components import connected_components
 from dockline.llm.wordhash import WORD_BASE, run_hashes, scramble, word_hashes
 
@@ -47,7 +47,7 @@ BROADCAST_IDS = 2_000_000
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text as sorted hashes; a text of fewer words is one shingle."""
-    for run in chunks([t or "" for t in texts], 1 << 20):
+    for run in chunks([t or "" for t in texts], TEXT_RUN):
         words, begins = word_hashes([texts[i] for i in run])
         hashes = run_hashes(words, width)
         for first, last in zip(begins[:-1].tolist(), begins[1:].tolist()):
@@ -103,7 +103,7 @@ def common_shingles(docs: DataFrame, width: int, percent: int) -> np.ndarray:
     """Sorted hashes of the shingles that stand in the most prefixes when ordered by hash."""
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in freed(batches):
             kept = []
             for s in shingle_sets(batch["text"].tolist(), width):
                 p = prefix_length(len(s), percent)
@@ -123,7 +123,7 @@ def indexed_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
     """``doc_id``, ``n`` (set size), ``a`` and ``b`` (a 128-bit digest of the set), its ``sketch`` and its ``prefix``."""
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in freed(batches):
             rows = []
             for s in shingle_sets(batch["text"].tolist(), width):
                 last = np.isin(s, common, assume_unique=True) if len(common) and len(s) else np.zeros(len(s), bool)
@@ -159,7 +159,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width:
     pairs = written(possible_pairs(written(pairs, "pairs"), classes, percent), "possible-pairs")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in freed(batches):
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"].tolist(), width)]})
 
     texts = rows_in_pairs(docs.select("doc_id", "text"), "doc_id", pairs)
@@ -182,7 +182,7 @@ def long_sketches(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``id`` and ``bits``: a sketch of at least two bits per shingle for the documents in ``ids`` (``x``)."""
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in freed(batches):
             found = []
             for s in shingle_sets(batch["text"].tolist(), width):
                 found.append(sketch(s, min(max(64, 1 << (2 * len(s)).bit_length()), LONGEST_SKETCH)).tobytes())

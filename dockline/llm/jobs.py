@@ -89,10 +89,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold half of a benchmark item or more, with the items and their covered shares."""
-    items = decontamination.find_items(F.col("text"), read_table(spark, folder, "benchmark"))
-    # An array of one is unpacked by a generator, so that the filter doesn't search the texts again.
-    found = read_table(spark, folder, "documents").select("doc_id", F.explode(F.array(items)).alias("items"))
-    return found.where(F.size("items") > 0).select("doc_id", F.array_max("items.share").alias("share"), "items")
+    docs = read_table(spark, folder, "documents")
+    held = decontamination.held_items(docs, read_table(spark, folder, "benchmark"))
+    found = docs.select("doc_id", *decontamination.text_key(docs["text"])).join(held, ["a", "b"])
+    return found.select("doc_id", F.array_max("items.share").alias("share"), "items")
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

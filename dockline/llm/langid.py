@@ -9,7 +9,6 @@ the executors.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockline.llm.common import chunks
+from dockline.llm.common import chunks, freed
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -27,8 +26,6 @@ FILTERS = 16
 SAMPLE_TEXTS = 600
 SAMPLE_WINDOWS = 4
 EPOCHS = 4
-LETTER = re.compile(r"[^\W\d_]")
-
 
 #: Filters that reach offset k; the others have weight 0 there.
 REACH = np.repeat([[w > k for w in WIDTHS] for k in range(max(WIDTHS))], FILTERS, axis=1)
@@ -112,21 +109,26 @@ def sample_windows(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, list[st
     """Training windows from ``labelled`` (``id``, ``text``, ``lang``), with labels and languages.
 
     SAMPLE_TEXTS texts per language are picked by a hash of ``id``, and SAMPLE_WINDOWS windows
-    spread over each text; only those come to the driver.
+    spread over each text; only those come to the driver. Texts whose hash makes them unlikely to be
+    among the picked ones are left behind before anything is moved.
     """
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    texts = labelled.withColumn("place", F.row_number().over(pick)).where(F.col("place") <= SAMPLE_TEXTS)
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("texts")).withColumnRenamed("lang", "of")
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / float(1 << 32)
+    likely = labelled.withColumn("draw", draw).join(counts, F.col("lang") == F.col("of")).where(F.col("draw") * F.col("texts") <= 2 * SAMPLE_TEXTS)
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, lang in zip(batch["text"], batch["lang"]):
+        for batch in freed(batches):
+            cuts = []
+            for text in batch["text"]:
                 every = cut(text.encode("utf-8", "replace"))
                 chosen = every[np.unique(np.linspace(0, len(every) - 1, SAMPLE_WINDOWS).astype(int))]
-                rows += [(w.tobytes(), lang) for w in chosen]
-            yield pd.DataFrame(rows, columns=["window", "lang"])
+                cuts.append([w.tobytes() for w in chosen])
+            yield batch[["draw", "id", "lang"]].assign(windows=cuts)
 
-    rows = sorted(tuple(r) for r in texts.select("text", "lang").mapInPandas(windows, "window binary, lang string").collect())
+    cuts = likely.select("draw", "id", "lang", "text").mapInPandas(windows, "draw double, id long, lang string, windows array<binary>")
+    pick = Window.partitionBy("lang").orderBy("draw", "id", "windows")
+    picked = cuts.withColumn("place", F.row_number().over(pick)).where(F.col("place") <= SAMPLE_TEXTS)
+    rows = sorted(tuple(r) for r in picked.select(F.explode("windows").alias("window"), "lang").collect())
     languages = sorted({lang for _, lang in rows})
     data = np.frombuffer(b"".join(w for w, _ in rows), np.uint8).reshape(len(rows), WINDOW)
     return data, np.array([languages.index(lang) for _, lang in rows], int), languages
@@ -135,7 +137,7 @@ def sample_windows(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, list[st
 def classify(texts: list[str | None], net: ByteNetwork | None) -> list[tuple[str, float]]:
     """Language and probability of each text; ``und`` and 0 for one that is None or has no letter."""
     found = [("und", 0.0)] * len(texts)
-    spoken = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if net else []
+    spoken = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if net else []
     data = [texts[i].encode("utf-8", "replace") for i in spoken]
     for run in chunks(data, 16 * WINDOW):
         total = np.zeros((len(run), len(net.languages)))
@@ -166,7 +168,7 @@ def language_of(net: ByteNetwork | None) -> Callable[[Column], Column]:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
+        for batch in freed(texts):
             yield pd.DataFrame(classify(batch.tolist(), net), columns=["lang", "score"])
 
     return predict

@@ -62,3 +62,10 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * WORD_BASE + words[k : k + n]
     return scramble(total)
+
+
+def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """Karp-Rabin hashes of the ``length`` values from each on, in time that doesn't grow with ``length``."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(BASE, len(values)), out=sums[1:])
+    return (sums[length:] - sums[:-length]) * _power(INVERSE, len(values))[: len(values) - length + 1]

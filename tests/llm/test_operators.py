@@ -188,9 +188,42 @@ def test_reordered_benchmark_passages_are_found(spark, prose):
     texts = [f"{prose(50)} {item} {prose(9)}", moved, " ".join(words[:12]), prose(500), None, "", item.upper().replace(" ", ", ") * 3]
     benchmark = spark.createDataFrame([(7, item), (8, other), (9, None), (10, "of the")], "item_id long, text string")
     docs = table(spark, texts)
-    found = docs.select("doc_id", decontamination.find_items(docs["text"], benchmark).alias("i")).orderBy("doc_id").collect()
-    assert [[x.item_id for x in r.i] for r in found] == [[7], [7], [], [], [], [], [7]]
-    assert docs.select(F.size(decontamination.find_items(docs["text"], benchmark.limit(0))).alias("n")).agg(F.sum("n")).first()[0] == 0
+    found = decontamination.held_items(docs, benchmark)
+    items = {(r.a, r.b): [x.item_id for x in r["items"]] for r in found.collect()}
+    keys = docs.select(*decontamination.text_key(docs["text"])).collect()
+    assert [items.get(tuple(k), []) for k in keys] == [[7], [7], [], [], [], [], [7]] and len(items) == 3
+    assert decontamination.held_items(docs, benchmark.limit(0)).isEmpty() and decontamination.held_items(docs.limit(0), benchmark).isEmpty()
+
+
+def plain_tiling(doc, item):
+    """Words of ``item`` under tiles, from all common runs of free words."""
+    used_doc, used_item, covered = set(), set(), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] and i + n not in used_doc and j + n not in used_item:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best
+        if n < 5:
+            return covered
+        used_doc |= set(range(-i, -i + n))
+        used_item |= set(range(-j, -j + n))
+        covered += n
+
+
+def test_tiling_against_all_common_runs():
+    rng = random.Random(6)
+    for _ in range(60):
+        item = rng.choices("abc", k=rng.randint(5, 40))
+        doc = [w for _ in range(3) for w in [*rng.choices("abcx", k=rng.randint(0, 15)), *item[rng.randrange(len(item)) :]]]
+        seeds = [np.array([hash(tuple(t[i : i + 5])) for i in range(len(t) - 4)], np.int64) for t in (doc, item)]
+        shared = np.flatnonzero(np.isin(seeds[0], seeds[1]))
+        assert decontamination.tile(shared, seeds[0][shared], seeds[1]) == plain_tiling(doc, item)
+    same = np.zeros(16_000, np.int64)
+    assert decontamination.tile(np.arange(16_000), same, same[:396]) == 400
 
 
 def test_token_files_round_trip(spark, prose):
