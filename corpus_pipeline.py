@@ -47,8 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold less than half of every benchmark item; empty and NULL texts hold none."""
-    items = decontamination.find_items(docs["text"], read_table(spark, folder, "benchmark"))
-    return docs.where(F.size(items) == 0)
+    held = decontamination.held_items(docs, read_table(spark, folder, "benchmark"))
+    a, b = decontamination.text_key(docs["text"])
+    return docs.join(held, (a == held["a"]) & (b == held["b"]), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
