@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -68,7 +69,10 @@ def freed(batches: Iterator) -> Iterator:
 
     Python workers live on for later stages, and would keep what their largest batch took.
     """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
     for batch in batches:
         yield batch
         del batch
         pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)

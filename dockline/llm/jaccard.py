@@ -166,12 +166,13 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width:
     full = written(texts.mapInPandas(sets, "id long, shingles binary").dropDuplicates(["id"]), "shingle-sets")
 
     @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for x, y in zip(left, right):
-            both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-            found.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
-        return pd.Series(found, dtype=bool)
+    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for left, right in freed(batches):
+            found = []
+            for x, y in zip(left, right):
+                both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                found.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
+            yield pd.Series(found, dtype=bool)
 
     joined = pairs.join(full.select(F.col("id").alias("x"), F.col("shingles").alias("left")), "x")
     joined = joined.join(full.select(F.col("id").alias("y"), F.col("shingles").alias("right")), "y")

@@ -69,8 +69,12 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts and spans of known forms, and of costly passwords."""
-    found = secrets.scan_secrets(read_table(spark, folder, "documents"), ["doc_id"])
+    """Secrets in every document: counts and spans of known forms, and of costly passwords.
+
+    The words of the documents themselves tell which values are ordinary words.
+    """
+    docs = read_table(spark, folder, "documents")
+    found = secrets.scan_secrets(docs, ["doc_id"], words=secrets.frequent_words(docs))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = joined(F.filter("spans", lambda s: s.kind != "credential"))
     return found.select(

@@ -112,7 +112,8 @@ def sample_windows(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, list[st
     spread over each text; only those come to the driver. Texts whose hash makes them unlikely to be
     among the picked ones are left behind before anything is moved.
     """
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("texts")).withColumnRenamed("lang", "of")
+    # One row per language, as many as the network has outputs.
+    counts = F.broadcast(labelled.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts")))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / float(1 << 32)
     likely = labelled.withColumn("draw", draw).join(counts, F.col("lang") == F.col("of")).where(F.col("draw") * F.col("texts") <= 2 * SAMPLE_TEXTS)
 

@@ -7,7 +7,9 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dockline.llm.common import freed, lower_ascii
 from dockline.llm.guesscost import COMMON_WORDS, guess_costs
 
 #: Kinds of known form, in the order in which equal starts are listed.
@@ -16,17 +18,32 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "credential")
 
-#: A word that announces a credential, up to the value beside it. The value may itself be such a word.
+#: A word that announces a credential, up to the value beside it. The value may itself be such a word. A short
+#: one must not be the end of another word.
 CREDENTIAL = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth|api[ _-]?key|(?:access|private|client|account)[ _-]?key|pin|login)"""
-    r"""["'\]]{0,2}\s{0,4}(?::=|=>|[:=]|\x20is\x20)\s{0,4}["'`]?(?=[^\s"'`<>,;]{6})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth|api[ _-]?key|(?:access|private|client|account)[ _-]?key|(?<![a-z])pin|login)"""
+    r"""["'\]]{0,2}(?:\s*(?::=|=>|[:=])|\x20+is\x20)\s*["'`]?(?=[^\s"'`<>,;]{6})""",
     re.I | re.A,
 )
 VALUE = re.compile(r"""[^\s"'`<>,;]+""", re.A)
 
+#: Most words that ``frequent_words`` returns.
+MAX_WORDS = 50_000
+
 SCHEMA = "n_assign long, n_access long, n_hex long, n_credential long, spans array<struct<kind:string,start:int,end:int>>"
 
 
+def frequent_words(docs: DataFrame, text: str = "text", least: int = 3) -> list[str]:
+    """COMMON_WORDS, then the words that stand ``least`` times or more in ``docs``, most frequent first.
+
+    Words are runs of 4 to 16 letters of any alphabet, A-Z in lower case. At most MAX_WORDS are returned,
+    so their number doesn't grow with the corpus. A password of digits or signs is never among them.
+    """
+    words = docs.select(F.explode(F.regexp_extract_all(lower_ascii(F.col(text)), F.lit(r"(?<!\p{L})\p{L}{4,16}(?!\p{L})"), F.lit(0))).alias("word"))
+    counts = words.groupBy("word").count().where(F.col("count") >= least)
+    return [*COMMON_WORDS, *(r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect())]
+
+
 def find_secrets(text: str, ranks: dict[str, int], longest: int, min_cost: float) -> list[tuple[str, int, int]]:
     """Secrets in ``text`` as (kind, start, end), in code points, end exclusive.
 
@@ -67,7 +84,7 @@ def scan_secrets(docs: DataFrame, keys: list[str], text: str = "text", words: li
     longest = max(map(len, ranks), default=0)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in freed(batches):
             found = [find_secrets(t or "", ranks, longest, min_cost) for t in batch.pop("text__")]
             for kind in KINDS:
                 batch[f"n_{kind}"] = [sum(s[0] == kind for s in spans) for spans in found]

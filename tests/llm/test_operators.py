@@ -154,6 +154,18 @@ def test_credentials_that_another_span_covers_in_part():
     assert credentials('password = "x9kQ2vLmZp7w"') == []
 
 
+def test_ordinary_words_are_no_credentials(spark):
+    # The password is made up for the test.
+    texts = ["the password is required", "auth: required", "spin: x9$Kq2!vLmZp", "Passwort, password: Schlüsselbund"]
+    known = ["something is required", "required", "Der Schlüsselbund", "schlüsselbund schlüsselbund", None, ""]
+    words = secrets.frequent_words(table(spark, texts + known), least=2)
+    assert {"required", "schlüsselbund"} <= set(words) and "x9$kq2!vlmzp" not in words
+    rows = secrets.scan_secrets(table(spark, texts), ["doc_id"], words=words).collect()
+    assert [r.n_credential for r in rows] == [0] * 4
+    assert credentials("password:       x9$Kq2!vLmZp") == credentials("pin = x9$Kq2!vLmZp") == ["x9$Kq2!vLmZp"]
+    assert secrets.frequent_words(table(spark, texts).limit(0)) == guesscost.COMMON_WORDS
+
+
 def test_credentials_below_another_credential_word():
     # The passwords are made up for the test.
     for word in ("credentials", "auth", "login", "secret"):
