@@ -7,7 +7,7 @@ return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockline.llm import decontamination, jaccard, langid, mixing, sharding
@@ -34,15 +34,20 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the first, of each group of near copies; of repeated rows one, too.
+    """One document, the one with the smallest id, of each group of near copies; of rows that repeat an id one.
 
     Documents without words, NULL texts included, are near copies of nothing and stay.
     """
-    key = free_name(docs, "row")
-    keyed = written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
-    groups = jaccard.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), width=5, percent=80)
-    copies = written(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("copy_")), "near-copies")
-    return keyed.join(copies, keyed[key] == copies["copy_"], "left_anti").drop(key)
+    groups = written(jaccard.near_duplicates(docs, width=5, percent=80).select("doc_id", "component_id"), "near-copies")
+    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("copy_"))
+    repeated = written(groups.groupBy(F.col("doc_id").alias("again_")).count().where("count > 1 and again_ is not null"), "repeated-ids")
+    kept = docs.join(copies, docs["doc_id"] == copies["copy_"], "left_anti")
+    # Only rows with a repeated id are ordered; as a rule there are none, and no text is moved.
+    once = kept.join(repeated, kept["doc_id"] == repeated["again_"], "left_anti")
+    place = free_name(docs, "place")
+    again = kept.join(repeated, kept["doc_id"] == repeated["again_"], "left_semi")
+    again = again.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).where(F.col(place) == 1)
+    return once.union(again.drop(place))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
