@@ -6,10 +6,10 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockline.llm.common import freed, lower_ascii
+from dockline.llm.common import freed, lower_ascii, written
 from dockline.llm.guesscost import COMMON_WORDS, guess_costs
 
 #: Kinds of known form, in the order in which equal starts are listed.
@@ -40,8 +40,15 @@ def frequent_words(docs: DataFrame, text: str = "text", least: int = 3) -> list[
     so their number doesn't grow with the corpus. A password of digits or signs is never among them.
     """
     words = docs.select(F.explode(F.regexp_extract_all(lower_ascii(F.col(text)), F.lit(r"(?<!\p{L})\p{L}{4,16}(?!\p{L})"), F.lit(0))).alias("word"))
-    counts = words.groupBy("word").count().where(F.col("count") >= least)
-    return [*COMMON_WORDS, *(r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect())]
+    counts = written(words.groupBy("word").count().where(F.col("count") >= least), "word-counts")
+    # Only counts that leave at most MAX_WORDS words are asked for, so no more of them reach the driver.
+    levels = counts.groupBy("count").agg(F.count("*").alias("words"))
+    running = Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per count
+    least = levels.withColumn("words", F.sum("words").over(running)).where(F.col("words") <= MAX_WORDS).agg(F.min("count")).first()[0]
+    if least is None:
+        return list(COMMON_WORDS)
+    found = counts.where(F.col("count") >= least).collect()
+    return [*COMMON_WORDS, *(r["word"] for r in sorted(found, key=lambda r: (-r["count"], r["word"])))]
 
 
 def find_secrets(text: str, ranks: dict[str, int], longest: int, min_cost: float) -> list[tuple[str, int, int]]:
