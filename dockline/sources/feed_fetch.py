@@ -10,6 +10,7 @@ connection failure gives a NULL status and body.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -40,7 +41,7 @@ def _fetch_one(url: str, timeout: float) -> tuple[int | None, int | None, str |
     except urllib.error.HTTPError as err:
         length = err.headers.get("Content-Length") if err.headers else None
         return err.code, int(length) if length is not None else None, None
-    except (urllib.error.URLError, OSError, ValueError):
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError):  # a cut-off answer is an HTTPException
         return None, None, None
 
 
@@ -68,9 +69,15 @@ def fetch_feeds(registry: DataFrame, timeout_seconds: float = 5.0, tasks: int |
     return feeds.mapInPandas(_fetcher(timeout_seconds), POLL_SCHEMA)
 
 
-def due_feeds(registry: DataFrame, tick_epoch_seconds: int, tick_seconds: int = 10) -> DataFrame:
-    """Enabled feeds whose poll interval falls due in the tick starting at ``tick_epoch_seconds``."""
-    tick = F.lit(tick_epoch_seconds)
-    return registry.where(
-        F.col("enabled") & ((tick % F.col("poll_seconds")) < F.lit(tick_seconds))
-    )
+def due_polls(registry: DataFrame, start: int, end: int) -> DataFrame:
+    """The enabled feeds of ``registry`` with each time ``due_at`` from ``start`` on and before ``end`` (epoch seconds).
+
+    A feed is due at every multiple of its poll interval, CityBikes feeds one second later, so that
+    the two kinds don't start together. Feeds with an interval below one second are never due.
+    """
+    step = F.col("poll_seconds").cast("long")
+    later = F.when(F.col("dialect") == "citybikes_v2", 1).otherwise(0)
+    first = F.ceil((F.lit(start) - later) / step)
+    last = F.ceil((F.lit(end) - later) / step) - 1
+    times = F.when((step >= 1) & (first <= last), F.transform(F.sequence(first, F.greatest(first, last)), lambda n: F.timestamp_seconds(n * step + later)))
+    return registry.where("enabled and poll_seconds >= 1").withColumn("due_at", F.explode(times))
