@@ -6,8 +6,10 @@ Documents with the same set are collapsed into one, those with the same prefix a
 groups; groups that share a prefix element are paired, and their members are compared exactly.
 
 Groups of thousands of near copies would give millions of pairs. Therefore a first round
-compares every set only with the smallest one it shares a prefix element with. The second
-round compares all pairs that are left between sets not yet connected, which loses no component.
+compares every set only with the smallest one it shares a prefix element with. The second round
+compares each set outside the largest part of a shingle with the most alike of many members of such
+parts. The last round compares all pairs that are left between sets not yet connected, which loses
+no component.
 Most pairs just below the threshold fall to a sketch: a few words of bits in which every element
 of a set flips one. Two sketches differ in no more bits than the sets differ in elements.
 Shingles that many groups share are cut into blocks, and a task compares two blocks by sketches as
@@ -256,6 +258,17 @@ def crowded_pairs(docs: DataFrame, parts: DataFrame, width: int, percent: int) -
     return found.select(F.struct("g", "h").alias("group"), "part", F.struct(F.col("g2").alias("g"), F.col("h2").alias("h")).alias("group2"), "part2")
 
 
+def largest_part_hubs(members: DataFrame) -> DataFrame:
+    """Pairs of each set ``x`` in ``members`` (``shingle``, ``x``, ``part``) with a member ``y`` of the largest part of its shingle.
+
+    Every shingle offers another member, so a set meets about as many as it has prefix elements.
+    """
+    parts = members.groupBy("shingle", "part").agg(F.count("x").alias("size"), F.min(F.struct(F.xxhash64("x", "shingle"), "x"))["x"].alias("y"))
+    hubs = parts.groupBy("shingle").agg(F.max(F.struct("size", "part", "y")).alias("hub")).select("shingle", "hub.part", "hub.y")
+    found = members.join(hubs.withColumnRenamed("part", "largest"), "shingle")
+    return found.where("part <> largest").select("x", "y").distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs`` (``doc_id``, ``text``).
 
@@ -285,7 +298,21 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     links = written(similar_pairs(docs, best, classes, width, percent), "similar")
     known = connected_components(links).withColumnRenamed("node", "x")
 
-    # Second round: all pairs of groups with a common prefix element and members not yet connected.
+    # Only shingles that stand in several parts can still connect some.
+    placed = members.select("shingle", "x").join(known, "x", "left").select("shingle", "x", F.coalesce("component", "x").alias("part"))
+    apart = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("shingle")
+    members = written(placed.join(written(apart, "parted-shingles"), "shingle"), "parted-members")
+
+    # Second round: each set outside the largest part of a shingle with the most alike member of such parts.
+    alike = largest_part_hubs(members).join(classes.select("x", "n", *one_sketch("left")), "x")
+    alike = alike.join(classes.select(F.col("x").alias("y"), F.col("n").alias("m"), *one_sketch("right")), "y").where(near)
+    apart_by = F.expr(" + ".join(f"bit_count(left_all{k} ^ right_all{k})" for k in range(SKETCH))) / (F.col("n") + F.col("m"))
+    best = alike.groupBy("x").agg(F.min_by("y", F.struct(apart_by, "y")).alias("y"))
+    links = written(links.union(similar_pairs(docs, best, classes, width, percent)), "similar")
+    known = connected_components(links).withColumnRenamed("node", "x")
+    members = members.drop("part")
+
+    # Last round: all pairs of groups with a common prefix element and members not yet connected.
     group = F.struct(F.xxhash64("n", "prefix").alias("g"), F.xxhash64("prefix", "n").alias("h"))
     own = classes.select("x", "n", "sketch", group.alias("group")).join(known, "x", "left")
     own = written(own.select("x", "n", "sketch", "group", F.coalesce("component", "x").alias("part")), "set-parts")
