@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from dockline.operators.metrics import progress_metric_rows
 from dockline.session import new_output_dir
-from dockline.sources.bus import RECORD_MESSAGE_SCHEMA
-from dockline.streaming import latest, marts
+from dockline.sources.bus import MESSAGE_SCHEMA, RECORD_MESSAGE_SCHEMA
+from dockline.streaming import enrichment, latest, marts
 from dockline.streaming.listener import record_query_events
 
 TRIGGER = {"availableNow": True}
@@ -121,3 +121,20 @@ def test_a_batch_without_rows_publishes_no_mart(spark):
     first = write_batch_folder(mart, root, 0)
     write_batch_folder(mart.where("false"), root, 1)
     assert latest_batch_path(spark, root) == first
+
+
+def test_the_interval_join_keeps_its_state_on_disk(spark):
+    source, staging, checkpoint = (new_output_dir(spark, f"join-{part}") for part in ("source", "staging", "checkpoint"))
+    # Made-up polls of one station.
+    poll = lambda producer, at, station: json.dumps(
+        {"metadata": {"producer_id": producer}, "payload": {"last_updated": at, "data": {"stations": [{"station_id": "s1", **station}]}}})
+    rows = [("station_information", 0, 0, None, "a", poll("producer_station_information", 100, {"name": "n", "lat": 1.0, "lon": 2.0})),
+            ("station_status", 0, 1, None, "b", poll("producer_station_status", 110, {"num_bikes_available": 3}))]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(source)
+    kind = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(kind)
+    query = enrichment.start_interval_join(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), staging, checkpoint, trigger=TRIGGER)
+    run(query)
+    assert spark.conf.get(kind) == before
+    assert any("rocksdb" in metric for p in query.recentProgress for s in p["stateOperators"] for metric in s["customMetrics"])
+    assert [(r.station_id, r.bikes_available, r.name) for r in spark.read.parquet(staging).collect()] == [("s1", 3, "n")]
