@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import ctypes
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockline.session import new_output_dir
+from dockline.session import new_output_dir, shared_dir
 
 #: Characters of text that functions in Python work on at once, about.
 TEXT_RUN = 1 << 18
@@ -28,6 +30,20 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new name: tables ``written`` with labels ``<name>/...`` inside the block are deleted after it.
+
+    What is needed later must be written elsewhere before the block ends.
+    """
+    name = f"{label}-{uuid.uuid4().hex[:12]}"
+    try:
+        yield name
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark).rstrip('/')}/{name}")
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

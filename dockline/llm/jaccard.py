@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockline.llm.common import TEXT_RUN, chunks, freed, written
+from dockline.llm.common import TEXT_RUN, chunks, freed, passing_tables, written
 from dockline.llm.components import connected_components
 from dockline.llm.wordhash import WORD_BASE, run_hashes, scramble, word_hashes
 
@@ -137,20 +137,20 @@ def indexed_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
     return docs.select("doc_id", "text").mapInPandas(index, "doc_id long, n long, a long, b long, sketch array<long>, prefix array<long>")
 
 
-def rows_in_pairs(df: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``key`` stands in ``pairs`` (``x``, ``y``)."""
-    ids = written(pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct(), "pair-ids")
+def rows_in_pairs(df: DataFrame, key: str, pairs: DataFrame, place: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` stands in ``pairs`` (``x``, ``y``); ``place`` names the ``passing_tables``."""
+    ids = written(pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct(), f"{place}/pair-ids")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     return df.join(wanted, df[key] == wanted["id"], "left_semi")
 
 
-def possible_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def possible_pairs(pairs: DataFrame, classes: DataFrame, percent: int, place: str) -> DataFrame:
     """Those ``pairs`` (``x``, ``y``) that may have the similarity, by their prefixes.
 
     The prefix that ends first in the global order shows all common elements up to there, so two
     sets share no more than the elements common to both prefixes and the rest of one set.
     """
-    needed = written(rows_in_pairs(classes.select("x", "n", "prefix"), "x", pairs), "pair-prefixes")
+    needed = written(rows_in_pairs(classes.select("x", "n", "prefix"), "x", pairs, place), f"{place}/pair-prefixes")
     joined = pairs.join(needed.withColumnRenamed("prefix", "left"), "x").join(needed.toDF("y", "m", "right"), "y")
     most = F.size(F.array_intersect("left", "right")) + F.greatest(F.col("n") - F.size("left"), F.col("m") - F.size("right"))
     return joined.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("x", "y")
@@ -158,15 +158,11 @@ def possible_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFr
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``x``, ``y``: ids in ``classes``) whose sets have the similarity, compared exactly."""
-    pairs = written(possible_pairs(written(pairs, "pairs"), classes, percent), "possible-pairs")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in freed(batches):
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"].tolist(), width)]})
 
-    texts = rows_in_pairs(docs.select("doc_id", "text"), "doc_id", pairs)
-    full = written(texts.mapInPandas(sets, "id long, shingles binary").dropDuplicates(["id"]), "shingle-sets")
-
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in freed(batches):
@@ -176,9 +172,13 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, width:
                 found.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
             yield pd.Series(found, dtype=bool)
 
-    joined = pairs.join(full.select(F.col("id").alias("x"), F.col("shingles").alias("left")), "x")
-    joined = joined.join(full.select(F.col("id").alias("y"), F.col("shingles").alias("right")), "y")
-    return joined.where(similar("left", "right")).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    with passing_tables(docs.sparkSession, "comparison") as place:
+        pairs = written(possible_pairs(written(pairs, f"{place}/pairs"), classes, percent, place), f"{place}/possible-pairs")
+        texts = rows_in_pairs(docs.select("doc_id", "text"), "doc_id", pairs, place)
+        full = written(texts.mapInPandas(sets, "id long, shingles binary").dropDuplicates(["id"]), f"{place}/shingle-sets")
+        joined = pairs.join(full.select(F.col("id").alias("x"), F.col("shingles").alias("left")), "x")
+        joined = joined.join(full.select(F.col("id").alias("y"), F.col("shingles").alias("right")), "y")
+        return written(joined.where(similar("left", "right")).select(F.col("x").alias("a"), F.col("y").alias("b")), "similar")
 
 
 def long_sketches(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -191,8 +191,9 @@ def long_sketches(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                 found.append(sketch(s, min(max(64, 1 << (2 * len(s)).bit_length()), LONGEST_SKETCH)).tobytes())
             yield pd.DataFrame({"id": batch["doc_id"], "bits": found})
 
-    texts = rows_in_pairs(docs.select("doc_id", "text"), "doc_id", ids.withColumn("y", F.col("x")))
-    return written(texts.mapInPandas(bits, "id long, bits binary").dropDuplicates(["id"]), "long-sketches")
+    with passing_tables(docs.sparkSession, "sketched") as place:
+        texts = rows_in_pairs(docs.select("doc_id", "text"), "doc_id", ids.withColumn("y", F.col("x")), place)
+        return written(texts.mapInPandas(bits, "id long, bits binary").dropDuplicates(["id"]), "long-sketches")
 
 
 def folded(bits: list[bytes | None]) -> dict[int, np.ndarray]:
@@ -277,11 +278,13 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     those without an id, link with nothing. Ids should be unique: rows that repeat an id share a
     component. Shingles are compared by 64-bit hashes.
     """
-    sets = written(indexed_sets(docs, common_shingles(docs, width, percent), width, percent), "sets")
-    usable = sets.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    firsts = [F.first(c).alias(c) for c in ("n", "sketch", "prefix")]
-    classes = usable.groupBy("a", "b").agg(F.min("doc_id").alias("x"), *firsts)
-    classes = written(classes, "set-classes")
+    with passing_tables(docs.sparkSession, "indexed") as place:
+        indexed = written(indexed_sets(docs, common_shingles(docs, width, percent), width, percent), f"{place}/sets")
+        usable = indexed.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
+        firsts = [F.first(c).alias(c) for c in ("n", "sketch", "prefix")]
+        classes = usable.groupBy("a", "b").agg(F.min("doc_id").alias("x"), *firsts)
+        classes = written(classes, "set-classes")
+        sets = written(indexed.select("doc_id", "n", "a", "b"), "sets")
     near = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
     near &= close_sketches("left", "right", "n", "m", percent)
 
@@ -295,7 +298,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     votes = votes.join(classes.select("x", "n", *one_sketch("left")), "x")
     votes = votes.join(classes.select(F.col("x").alias("y"), F.col("n").alias("m"), *one_sketch("right")), "y").where(near)
     best = votes.groupBy("x").agg(F.max_by("y", F.struct("count", -F.col("y"))).alias("y"))
-    links = written(similar_pairs(docs, best, classes, width, percent), "similar")
+    links = similar_pairs(docs, best, classes, width, percent)
     known = connected_components(links).withColumnRenamed("node", "x")
 
     # Only shingles that stand in several parts can still connect some.
@@ -308,7 +311,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataF
     alike = alike.join(classes.select(F.col("x").alias("y"), F.col("n").alias("m"), *one_sketch("right")), "y").where(near)
     apart_by = F.expr(" + ".join(f"bit_count(left_all{k} ^ right_all{k})" for k in range(SKETCH))) / (F.col("n") + F.col("m"))
     best = alike.groupBy("x").agg(F.min_by("y", F.struct(apart_by, "y")).alias("y"))
-    links = written(links.union(similar_pairs(docs, best, classes, width, percent)), "similar")
+    links = links.union(similar_pairs(docs, best, classes, width, percent))
     known = connected_components(links).withColumnRenamed("node", "x")
     members = members.drop("part")
 

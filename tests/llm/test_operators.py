@@ -286,6 +286,16 @@ def test_near_duplicates_against_brute_force(spark, prose, monkeypatch, crowd):
     assert jaccard.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_keep_no_shingles_on_disk(spark, prose, tmp_path, monkeypatch):
+    monkeypatch.setattr("dockline.session.shared_dir", lambda _: str(tmp_path))
+    monkeypatch.setattr("dockline.llm.common.shared_dir", lambda _: str(tmp_path), raising=False)
+    text = prose(400)
+    found = jaccard.near_duplicates(table(spark, [text, f"{text} more", prose(400)])).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [0, 0, 2]
+    kept = {c for f in tmp_path.iterdir() for c in spark.read.parquet(str(f)).columns}
+    assert "shingles" not in kept and len([f for f in tmp_path.iterdir() if "prefix" in spark.read.parquet(str(f)).columns]) == 1
+
+
 def test_vector_links_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 20)
     rng = np.random.default_rng(4)
