@@ -9,6 +9,7 @@ can read the files, and a reader that knows the table decompresses only the docu
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -35,13 +36,18 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 NO_ID = -(1 << 63)
 #: Distinct words whose ids a Python worker keeps in memory.
 KNOWN_WORDS = 800_000
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+#: Letters, then marks. An apostrophe is no mark, as tokenizers treat contractions on their own.
+SIMPLE_WORD = re.compile(f"([{LETTERS}]*)([{re.escape(MARKS)}]*)")
 
 
 class Encoder:
     """Ids of texts as bytes.
 
     With ``by_word``, words between blanks and line feeds are encoded once and their ids joined.
-    That is right for tokenizers that drop white space, and much faster.
+    That is right for tokenizers that drop white space, and much faster. Where the tokenizer cuts simple
+    words only between letters and marks, its model encodes those two parts directly.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool):
@@ -52,6 +58,32 @@ class Encoder:
         self.end = struct.pack("<I", end_id)
         self.by_word = by_word
         self.known: dict[str, bytes] = {}
+        self.spelling = self._spelling() if by_word else None
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the model gets to see of ``text``."""
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+
+    def _spelling(self) -> dict[int, str] | None:
+        """How the model sees each letter and mark; None if the tokenizer does more to simple words."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if not self.tokenizer.normalizer or not self.tokenizer.pre_tokenizer or any(SIMPLE_WORD.fullmatch(a.content) for a in added):
+            return None
+        spelling = {ord(c): "".join(self._pieces(c)) for c in LETTERS + MARKS}
+        return spelling if self._pieces(LETTERS + MARKS) == [LETTERS.translate(spelling), MARKS.translate(spelling)] else None
+
+    def _encoded_words(self, words: list[str]) -> dict[str, bytes]:
+        found, others = {}, []
+        tokenize, spelling = self.tokenizer.model.tokenize, self.spelling
+        for word in words:
+            simple = spelling and SIMPLE_WORD.fullmatch(word)
+            if simple:
+                ids = [token.id for part in simple.groups() if part for token in tokenize(part.translate(spelling))]
+                found[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        found.update(zip(others, self._encoded(others)))
+        return found
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -63,7 +95,7 @@ class Encoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._encoded(new)))
+        self.known.update(self._encoded_words(new))
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 

@@ -252,6 +252,17 @@ def test_token_files_round_trip(spark, prose):
     assert one.read(len(one.ids) - 1) == plain[-1]
 
 
+def test_simple_words_go_straight_to_the_model(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    simple = ["Straße,", "ÉTÉ", "$$$", "word", "a_", "end.)", "", "ÿþÐ!?"]
+    others = ["it's", "a1", "x-y", "e\u0301.", "ΑΣ.", "a<|endoftext|>", "<|endoftext|>", "<|ENDOFTEXT|>", "dogs'", "…a"]
+    plain = tokenfiles.Encoder(path, 1, by_word=False).encode(simple + others)
+    encoder, slow = tokenfiles.Encoder(path, 1, by_word=True), []
+    encoded = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda words: slow.extend(words) or encoded(words))
+    assert encoder.encode(simple + others) == plain and sorted(slow) == sorted(others)
+
+
 @pytest.mark.parametrize("crowd", [jaccard.CROWD, 20])
 def test_near_duplicates_against_brute_force(spark, prose, monkeypatch, crowd):
     monkeypatch.setattr(jaccard, "CROWD", crowd)
