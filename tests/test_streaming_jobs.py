@@ -123,7 +123,8 @@ def test_a_batch_without_rows_publishes_no_mart(spark):
     assert latest_batch_path(spark, root) == first
 
 
-def test_the_interval_join_keeps_its_state_on_disk(spark):
+def start_small_join(spark):
+    """The interval join started over one status and one information poll, and its staging table."""
     source, staging, checkpoint = (new_output_dir(spark, f"join-{part}") for part in ("source", "staging", "checkpoint"))
     # Made-up polls of one station.
     poll = lambda producer, at, station: json.dumps(
@@ -131,10 +132,21 @@ def test_the_interval_join_keeps_its_state_on_disk(spark):
     rows = [("station_information", 0, 0, None, "a", poll("producer_station_information", 100, {"name": "n", "lat": 1.0, "lon": 2.0})),
             ("station_status", 0, 1, None, "b", poll("producer_station_status", 110, {"num_bikes_available": 3}))]
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(source)
+    return enrichment.start_interval_join(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), staging, checkpoint, trigger=TRIGGER), staging
+
+
+def test_the_interval_join_keeps_its_state_on_disk(spark):
     kind = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(kind)
-    query = enrichment.start_interval_join(spark.readStream.schema(MESSAGE_SCHEMA).parquet(source), staging, checkpoint, trigger=TRIGGER)
+    query, staging = start_small_join(spark)
     run(query)
     assert spark.conf.get(kind) == before
     assert any("rocksdb" in metric for p in query.recentProgress for s in p["stateOperators"] for metric in s["customMetrics"])
     assert [(r.station_id, r.bikes_available, r.name) for r in spark.read.parquet(staging).collect()] == [("s1", 3, "n")]
+
+
+def test_the_interval_join_opens_one_store_per_partition(spark):
+    query, _ = start_small_join(spark)
+    run(query)
+    states = [s for p in query.recentProgress for s in p["stateOperators"]]
+    assert states and all(s["numStateStoreInstances"] == s["numShufflePartitions"] for s in states)
